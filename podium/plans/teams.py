@@ -244,3 +244,44 @@ TITLES_PER_CONSTRUCTOR_SQL = TEAM_TABLES_SQL + (
 SINGLE_WIN_STANDINGS_SQL = TEAM_TABLES_SQL + (
     "SELECT constructorId, constructorRef, count(*)::BIGINT AS n_rows FROM champ WHERE wins = 1 GROUP BY 1, 2"
 )
+
+CONSTRUCTOR_SEASON_FEATURES_SQL = TEAM_TABLES_SQL.rstrip() + r""",
+info_r AS (SELECT * FROM info WHERE year BETWEEN 1950 AND 2017),
+champ_r AS (
+  SELECT ch.*, ra.circuitId FROM champ ch LEFT JOIN races ra USING (raceId)
+  WHERE ch.year BETWEEN 1950 AND 2017
+),
+agg AS (
+  SELECT year, constructorId, max(constructorRef) AS constructorRef, avg(points) AS avgpoints_c,
+    1 AS participation, avg(CASE WHEN statusId = 5 THEN 1 ELSE 0 END) AS engineproblem,
+    count(position) AS race_count, avg(fastestLap) AS avg_fastestlap,
+    avg(fastestLapSpeed) AS avg_fastestspeed, count(DISTINCT driverId) AS unique_drivers
+  FROM info_r GROUP BY year, constructorId
+),
+finals AS (SELECT year, max(round) AS final_round FROM champ_r GROUP BY year),
+pos AS (
+  SELECT c.year, c.constructorId, min(c.position) AS position
+  FROM champ_r c JOIN finals f ON c.year = f.year AND c.round = f.final_round
+  GROUP BY c.year, c.constructorId
+),
+piv AS (
+  PIVOT (
+    SELECT ra.year, s.constructorId, ra.circuitId, s.wins
+    FROM (SELECT DISTINCT * FROM constructor_standings) s JOIN races ra USING (raceId)
+    WHERE ra.year BETWEEN 1950 AND 2017 AND ra.circuitId IS NOT NULL
+  )
+  ON circuitId USING avg(wins) GROUP BY year, constructorId
+),
+season AS (
+  SELECT a.*, COLUMNS(p.* EXCLUDE (year, constructorId)), q.position
+  FROM agg a LEFT JOIN piv p USING (year, constructorId) LEFT JOIN pos q USING (year, constructorId)
+)
+SELECT year, constructorId, constructorRef, avgpoints_c, participation, engineproblem, race_count,
+  avg_fastestlap, avg_fastestspeed, unique_drivers, COLUMNS('^\d+$') AS "gp_\0", position,
+  lag(avgpoints_c, 1) OVER w AS lag1_avg, lag(avgpoints_c, 2) OVER w AS lag2_avg,
+  lag(participation, 1) OVER w AS lag1_ptc, lag(participation, 2) OVER w AS lag2_ptc,
+  lag(position, 1) OVER w AS lag1_pst, lag(position, 2) OVER w AS lag2_pst,
+  CASE WHEN position = 1 THEN 1 ELSE 0 END AS champion
+FROM season
+WINDOW w AS (PARTITION BY constructorId ORDER BY year)
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from podium.plans import teams
-from tests.conftest import assert_matches_sql, data_dir
+from tests.conftest import assert_matches_sql, data_dir, duck, normalise, rows_of_spark
 
 SCALES = ["sf0.001", "odd"]
 
@@ -33,3 +33,14 @@ def test_champion_reports(spark, scale):
     assert_matches_sql(teams.run_latest_champions(spark, root), root, teams.LATEST_CHAMPIONS_SQL)
     assert_matches_sql(teams.run_titles_per_constructor(spark, root), root, teams.TITLES_PER_CONSTRUCTOR_SQL)
     assert_matches_sql(teams.run_single_win_standings(spark, root), root, teams.SINGLE_WIN_STANDINGS_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_constructor_season_features(spark, scale, out_dir):
+    root = data_dir(scale)
+    df = teams.run_constructor_season_features(spark, root, out_dir)
+    expected = duck(root).execute(teams.CONSTRUCTOR_SEASON_FEATURES_SQL).df()
+    assert sorted(df.columns) == sorted(expected.columns)
+    assert rows_of_spark(df) == normalise(expected[df.columns])
+    gp = [c for c in df.columns if c.startswith("gp_")]
+    assert gp == sorted(gp, key=lambda c: int(c[3:]))
