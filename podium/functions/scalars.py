@@ -19,6 +19,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c) -> Column:
+    """Text with white space removed from both ends."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def clean_text(c, token: str = NULL_TOKEN) -> Column:
     """Trimmed text, or NULL for the missing token, an empty or all-blank cell."""
     t = F.regexp_replace(_col(c), _EDGE_SPACE, "")
