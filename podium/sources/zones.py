@@ -72,8 +72,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def persist_for_reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that iterative work re-reads (model fitting, several metrics).
 
-    Uses a reliable checkpoint in the session's checkpoint directory, which
-    survives the loss of an executor, unlike a cache.
+    A reliable checkpoint in the session's checkpoint directory cuts the
+    lineage and survives the loss of an executor; the checkpointed rows are
+    then cached (memory, spilling to disk) so repeated passes skip the file
+    reads. A lost cached block is re-read from the checkpoint, not recomputed.
     """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
