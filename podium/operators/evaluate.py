@@ -240,3 +240,64 @@ def residual_profile(df: DataFrame, label: str, pred: str, bins: int = 10) -> Da
             F.first("intercept").alias("intercept"),
         )
     )
+
+
+def error_histogram(
+    scored: DataFrame, label: str, pred: str, by: str, lo: float, hi: float, bins: int
+) -> DataFrame:
+    """Missed (label 1, predicted 0) and false (label 0, predicted 1) calls per equal-width bin of ``by``.
+
+    Only rows with ``by`` in [lo, hi] count; the last bin is closed. All
+    ``2 * bins`` (kind, bin) rows are returned, with n = 0 where empty.
+    """
+    y, p, x = F.col(label), F.col(pred), F.col(by).cast("double")
+    width = (hi - lo) / bins
+    kinds = F.when((y == 1) & (p == 0), F.lit("missed")).when((y == 0) & (p == 1), F.lit("false"))
+    counted = (
+        scored.where(x.between(lo, hi))
+        .select(kinds.alias("kind"), F.least(F.lit(bins), (F.floor((x - lo) / width) + 1).cast("int")).alias("bin"))
+        .where(F.col("kind").isNotNull())
+        .groupBy("kind", "bin").agg(F.count(F.lit(1)).alias("n"))
+    )
+    spark = scored.sparkSession
+    grid = spark.createDataFrame(
+        [(k, b, lo + (b - 1) * width, lo + b * width) for k in ("missed", "false") for b in range(1, bins + 1)],
+        "kind string, bin int, bin_lo double, bin_hi double",
+    )
+    return grid.join(counted, ["kind", "bin"], "left").select(
+        "kind", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    )
+
+
+def unit_bin(c, bins: int):
+    """Bin k of ``bins`` equal bins over [0, 1]: [(k-1)/bins, k/bins), with 1 in the last bin."""
+    return F.least(F.lit(bins), (F.floor(F.col(c) * bins) + 1).cast("int"))
+
+
+def probability_surface(scored: DataFrame, x: str, y: str, prob: str, bins: int = 10) -> DataFrame:
+    """Mean probability per non-empty cell of a bins x bins grid over [0, 1]^2."""
+    return scored.groupBy(unit_bin(x, bins).alias("x_bin"), unit_bin(y, bins).alias("y_bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(prob).alias("mean_prob")
+    )
+
+
+def missed_by_group(scored: DataFrame, keys: list[str], label: str, pred: str) -> DataFrame:
+    """Among rows with label 1: per group, titles, fitted, missed and missed share."""
+    return (
+        scored.where(F.col(label) == 1)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("titles"), F.count_if(F.col(pred) == 1).alias("fitted"))
+        .withColumn("missed", F.col("titles") - F.col("fitted"))
+        .withColumn("missed_share", F.col("missed") / F.col("titles"))
+    )
+
+
+def false_fits_by_group(scored: DataFrame, keys: list[str], label: str, pred: str) -> DataFrame:
+    """Among rows predicted 1: per group, predicted, titles, false fits and their share."""
+    return (
+        scored.where(F.col(pred) == 1)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("predicted"), F.count_if(F.col(label) == 1).alias("titles"))
+        .withColumn("false_fit", F.col("predicted") - F.col("titles"))
+        .withColumn("false_share", F.col("false_fit") / F.col("predicted"))
+    )

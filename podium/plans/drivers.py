@@ -302,3 +302,10 @@ FROM features f JOIN (
 ) r USING (raceId)
 WHERE f.driverRacePoints = 0
 """
+
+
+def run_processed_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the readable table as a header CSV folder and return the folder read back."""
+    from podium.sources.csv import round_trip
+
+    return round_trip(info_of(spark, root), table_path(spark, "processed", "driver_results_info_csv", out))

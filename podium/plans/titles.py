@@ -322,3 +322,35 @@ def run_partial_dependence(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lasso_feature_selection(spark: SparkSession, root: str) -> DataFrame:
     return lasso_feature_selection(teams.features_of(spark, root))
+
+
+# Feature diagnostics ----------------------------------------------------------------
+
+def inference_scaled(features: DataFrame) -> DataFrame:
+    """The team-season rows with race_count and lag1_avg scaled as the inference model sees them."""
+    return _labelled(season_scaled(features, INFERENCE_FEATURES, "zero"), INFERENCE_FEATURES)
+
+
+def feature_histograms(features: DataFrame, bins: int = 10) -> DataFrame:
+    """Equal-width histograms of the inference features, raw and season-scaled."""
+    from podium.operators.profile import histogram, long_values
+
+    raw = long_values(features, INFERENCE_FEATURES).withColumn("stage", F.lit("raw"))
+    scaled = long_values(inference_scaled(features), INFERENCE_FEATURES).withColumn("stage", F.lit("scaled"))
+    return histogram(raw.unionByName(scaled), bins, keys=["stage", "feature"])
+
+
+def feature_box_stats(features: DataFrame) -> DataFrame:
+    """Box-plot statistics of the scaled inference features by title outcome."""
+    from podium.operators.profile import box_stats, long_values
+
+    values = long_values(inference_scaled(features), INFERENCE_FEATURES, ids=[LABEL])
+    return box_stats(values, ["feature", LABEL])
+
+
+def run_feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return feature_histograms(teams.features_of(spark, root))
+
+
+def run_feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return feature_box_stats(teams.features_of(spark, root))
