@@ -354,3 +354,58 @@ def run_feature_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 def run_feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
     return feature_box_stats(teams.features_of(spark, root))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests ---------------------
+
+_SCALED_SQL = "WITH feat AS (" + teams.CONSTRUCTOR_SEASON_FEATURES_SQL + """),
+scaled AS (
+  SELECT year, constructorId, coalesce(champion, 0) AS champion,
+    coalesce(CASE WHEN max(race_count) OVER y = min(race_count) OVER y THEN 0.0
+      ELSE (race_count - min(race_count) OVER y) / (max(race_count) OVER y - min(race_count) OVER y) END, 0.0) AS race_count,
+    coalesce(CASE WHEN max(lag1_avg) OVER y = min(lag1_avg) OVER y THEN 0.0
+      ELSE (lag1_avg - min(lag1_avg) OVER y) / (max(lag1_avg) OVER y - min(lag1_avg) OVER y) END, 0.0) AS lag1_avg
+  FROM feat WINDOW y AS (PARTITION BY year)
+)
+"""
+
+FEATURE_HISTOGRAMS_SQL = _SCALED_SQL + """,
+vals AS (
+  SELECT 'raw' AS stage, 'race_count' AS feature, race_count::DOUBLE AS value FROM feat
+  UNION ALL SELECT 'raw', 'lag1_avg', lag1_avg::DOUBLE FROM feat
+  UNION ALL SELECT 'scaled', 'race_count', race_count FROM scaled
+  UNION ALL SELECT 'scaled', 'lag1_avg', lag1_avg FROM scaled
+),
+b AS (
+  SELECT stage, feature,
+    CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+    CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM vals WHERE value IS NOT NULL GROUP BY stage, feature
+),
+cnt AS (
+  SELECT v.stage, v.feature, least(10, floor((v.value - b.lo) / (b.hi - b.lo) * 10) + 1)::INT AS bin, count(*) AS n
+  FROM vals v JOIN b USING (stage, feature) WHERE v.value IS NOT NULL GROUP BY ALL
+)
+SELECT b.stage, b.feature, r.bin::INT AS bin, b.lo + (r.bin - 1) * ((b.hi - b.lo) / 10) AS bin_lo,
+  CASE WHEN r.bin = 10 THEN b.hi ELSE b.lo + r.bin * ((b.hi - b.lo) / 10) END AS bin_hi,
+  coalesce(c.n, 0) AS n
+FROM b CROSS JOIN range(1, 11) r(bin) LEFT JOIN cnt c ON c.stage = b.stage AND c.feature = b.feature AND c.bin = r.bin
+"""
+
+FEATURE_BOX_STATS_SQL = _SCALED_SQL + """,
+vals AS (
+  SELECT 'race_count' AS feature, champion, race_count AS value FROM scaled
+  UNION ALL SELECT 'lag1_avg', champion, lag1_avg FROM scaled
+),
+q AS (
+  SELECT feature, champion, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+    quantile_cont(value, 0.75) AS q3
+  FROM vals GROUP BY feature, champion
+)
+SELECT q.feature, q.champion, q.n, q.q1, q.median, q.q3,
+  min(v.value) FILTER (WHERE v.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+  max(v.value) FILTER (WHERE v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi,
+  count(*) FILTER (WHERE v.value < q.q1 - 1.5 * (q.q3 - q.q1) OR v.value > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN vals v USING (feature, champion)
+GROUP BY q.feature, q.champion, q.n, q.q1, q.median, q.q3
+"""
