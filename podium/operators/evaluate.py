@@ -225,7 +225,7 @@ def residual_profile(df: DataFrame, label: str, pred: str, bins: int = 10) -> Da
     mean_y = df.agg(F.avg(y).alias("_ybar"))
     rows = _attach(rows, mean_y).withColumn("intercept", F.coalesce("intercept", F.col("_ybar")))
     span = F.col("_hi") - F.col("_lo")
-    pos = F.when(span == 0, F.lit(1)).otherwise(
+    pos = F.when(F.col("_p").isNull(), F.lit(None)).when(span == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor((F.col("_p") - F.col("_lo")) / span * bins) + 1).cast("int"))
     )
     resid = F.col("_y") - (F.col("intercept") + F.col("slope") * F.col("_p"))
@@ -271,7 +271,8 @@ def error_histogram(
 
 def unit_bin(c, bins: int):
     """Bin k of ``bins`` equal bins over [0, 1]: [(k-1)/bins, k/bins), with 1 in the last bin."""
-    return F.least(F.lit(bins), (F.floor(F.col(c) * bins) + 1).cast("int"))
+    x = F.col(c)
+    return F.when(x.isNotNull(), F.least(F.lit(bins), (F.floor(x * bins) + 1).cast("int")))
 
 
 def probability_surface(scored: DataFrame, x: str, y: str, prob: str, bins: int = 10) -> DataFrame:

@@ -64,7 +64,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     for i, j in pairs:
         den = F.sqrt(F.col(f"va_{i}_{j}") * F.col(f"vb_{i}_{j}"))
         r = F.try_divide(F.col(f"c_{i}_{j}"), den)
-        r = F.when(F.col(f"n_{i}_{j}") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        r = F.when((F.col(f"n_{i}_{j}") >= 2) & r.isNotNull(), clamped)
         structs.append(F.struct(
             F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
             F.col(f"n_{i}_{j}").cast("bigint").alias("n"), r.alias("r"),

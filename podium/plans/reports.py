@@ -258,9 +258,10 @@ DESCRIBE_DRIVER_RESULTS_SQL = drivers.DRIVER_TABLES_SQL + "\nUNION ALL\n".join(
 
 FEATURE_CORRELATIONS_SQL = drivers.DRIVER_TABLES_SQL + "\nUNION ALL\n".join(
     f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
-    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 THEN "
-    f"greatest(-1.0, least(1.0, covar_samp({a}, {b}) / nullif(sqrt("
-    f"var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) * var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END)), 0))) END AS r "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 AND "
+    f"var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 AND var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 THEN "
+    f"greatest(-1.0, least(1.0, covar_samp({a}, {b}) / sqrt("
+    f"var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) * var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END)))) END AS r "
     f"FROM info"
     for i, a in enumerate(drivers.INFO_NUMERIC) for b in drivers.INFO_NUMERIC[i + 1:]
 )
