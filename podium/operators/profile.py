@@ -44,33 +44,45 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every pair (a before b) over rows where both are non-NULL.
 
-    Uses Spark's numerically stable co-moment aggregates. ``r`` is NULL when
-    fewer than two rows pair up or either column is constant over them.
+    Each row is stacked into one (pair, x, y) entry per column pair and the
+    entries are aggregated by pair with Spark's numerically stable co-moment
+    aggregates. Partial aggregation leaves at most one row per pair and
+    partition to shuffle, and the plan stays small however many columns there
+    are. ``r`` is NULL when fewer than two rows pair up or either column is
+    constant over them.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for i, j in pairs:
-        a, b = x[cols[i]], x[cols[j]]
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"n_{i}_{j}"),
-            F.covar_samp(a, b).alias(f"c_{i}_{j}"),
-            F.var_samp(F.when(both, a)).alias(f"va_{i}_{j}"),
-            F.var_samp(F.when(both, b)).alias(f"vb_{i}_{j}"),
-        ]
-    stats = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        den = F.sqrt(F.col(f"va_{i}_{j}") * F.col(f"vb_{i}_{j}"))
-        r = F.try_divide(F.col(f"c_{i}_{j}"), den)
-        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-        r = F.when((F.col(f"n_{i}_{j}") >= 2) & r.isNotNull(), clamped)
-        structs.append(F.struct(
-            F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-            F.col(f"n_{i}_{j}").cast("bigint").alias("n"), r.alias("r"),
-        ))
-    return stats.select(_rows(structs))
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("pair"), x[a].alias("x"), x[b].alias("y")) for k, (a, b) in enumerate(pairs)
+    ])
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    stats = (
+        df.select(F.inline(entries))
+        .where(both)
+        .groupBy("pair")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_samp("x", "y").alias("c"),
+            F.var_samp("x").alias("va"),
+            F.var_samp("y").alias("vb"),
+        )
+    )
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    r = F.when((F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / F.sqrt(F.col("va") * F.col("vb")))))
+    found = stats.select("pair", F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    return (
+        every.join(found, "pair", "left")
+        .select(
+            F.element_at(names_a, F.col("pair") + 1).alias("a"),
+            F.element_at(names_b, F.col("pair") + 1).alias("b"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            "r",
+        )
+    )
 
 
 def long_values(df: DataFrame, cols: list[str], ids: list[str] | None = None) -> DataFrame:

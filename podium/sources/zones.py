@@ -69,15 +69,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return back.select(*df.columns)
 
 
-def persist_for_reuse(df: DataFrame) -> DataFrame:
+def persist_for_reuse(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialise a frame that iterative work re-reads (model fitting, several metrics).
 
-    A reliable checkpoint in the session's checkpoint directory cuts the
-    lineage and survives the loss of an executor; the checkpointed rows are
-    then cached (memory, spilling to disk) so repeated passes skip the file
-    reads. A lost cached block is re-read from the checkpoint, not recomputed.
+    The rows are written once as a Parquet table in a fresh folder of the
+    session's checkpoint directory (shared storage on a cluster), which cuts
+    the lineage and survives the loss of an executor, then read back and
+    cached so repeated passes skip the file reads; a lost cached block is
+    re-read from the table, not recomputed.
+
+    ``spread`` redistributes the rows over at least as many partitions as
+    the session has task slots. Adaptive execution sizes partitions by bytes,
+    so a small but CPU-heavy input (a forest of many trees) can land in one
+    partition and leave the other cores idle.
     """
     from pyspark import StorageLevel
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark)
+    path = f"{base.rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    slots = spark.sparkContext.defaultParallelism
+    if spread and back.rdd.getNumPartitions() < slots:
+        back = back.repartition(slots)
+    return back.persist(StorageLevel.MEMORY_AND_DISK)
