@@ -152,14 +152,33 @@ def _selection_frame(features: DataFrame) -> DataFrame:
     return features.select(*KEY, *cols, F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
 
+# Convergence tolerance of the tuning fits: the usual default of linear SVM and
+# logistic solvers. Fifty fits are run, and the hinge loss is not smooth, so a
+# tighter tolerance multiplies the optimiser passes without changing accuracy.
+TUNING_TOL = 1e-4
+
+
 def _selection_pipeline(model: str, c: float, train: DataFrame, n: int) -> Pipeline:
     if model == "linear_svc":
-        return linear_svc(SELECTION_FEATURES, LABEL, reg_for_c(c, n))
+        return linear_svc(SELECTION_FEATURES, LABEL, reg_for_c(c, n), tol=TUNING_TOL)
     scaler = population_standardizer(train, SELECTION_FEATURES)
-    lr = logistic([f + "_z" for f in SELECTION_FEATURES], LABEL, reg=reg_for_c(c, n))
+    lr = logistic([f + "_z" for f in SELECTION_FEATURES], LABEL, reg=reg_for_c(c, n), tol=TUNING_TOL)
     return Pipeline(stages=[scaler, *lr.getStages()])
 
 
+class _ConstantModel:
+    """Predicts one class for every row (used when a training part holds a single class)."""
+
+    def __init__(self, label):
+        self.label = label
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({
+            "prediction": F.lit(float(self.label)),
+            "probability": F.lit(None).cast("double"),
+        })
+
+
 @dataclass
 class Selection:
     table: DataFrame
@@ -182,9 +201,28 @@ def championship_model_selection(
     n_train = sum(sizes.values())
     models = ["linear_svc", "logistic_l2"]
 
+    classes = {}
+    for r in train.groupBy("fold", LABEL).agg(F.count(F.lit(1)).alias("n")).collect():
+        classes.setdefault(r["fold"], {})[r[LABEL]] = r["n"]
+
+    def only_class(excluded):
+        present = {}
+        for k, counts in classes.items():
+            if k != excluded:
+                for label, n in counts.items():
+                    present[label] = present.get(label, 0) + n
+        return next(iter(present)) if len(present) == 1 else None
+
+    def fit_or_constant(model, c, part, n, excluded=None):
+        # a training part with one class is fitted by the constant rule "predict that class"
+        constant = only_class(excluded)
+        if constant is not None:
+            return _ConstantModel(constant)
+        return _selection_pipeline(model, c, part, n).fit(part)
+
     def cv_score(model, c, k):
         part = train.where(F.col("fold") != k)
-        fitted = _selection_pipeline(model, c, part, n_train - sizes.get(k, 0)).fit(part)
+        fitted = fit_or_constant(model, c, part, n_train - sizes.get(k, 0), excluded=k)
         return mean_accuracy(fitted.transform(train.where(F.col("fold") == k)), LABEL)
 
     cells = [(m, c, k) for m in models for c in grid for k in range(folds) if sizes.get(k)]
@@ -199,7 +237,7 @@ def championship_model_selection(
         best = max(a for a, _ in options)
         chosen[m] = min(c for a, c in options if a == best)
     fitted = dict(zip(models, fit_many(
-        [lambda m=m: _selection_pipeline(m, chosen[m], train, n_train).fit(train) for m in models]
+        [lambda m=m: fit_or_constant(m, chosen[m], train, n_train) for m in models]
     )))
     test_acc = {m: mean_accuracy(fitted[m].transform(test), LABEL) for m in models}
     rows = [
