@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.scalars import ratio_or_zero, safe_ratio
-from podium.operators.ordering import DEFAULT_BUCKETS, running_totals
+from podium.operators.ordering import DEFAULT_BUCKETS, bucketize, quantile_edges, running_totals
 
 
 def _f1(p, r):
@@ -168,11 +168,9 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 2000, accu
     bin, about 1 / (2 * bins). Counts of each class are exact.
     """
     y, s = F.col(label), F.col(score).cast("double")
-    probs = [i / bins for i in range(1, bins)]
-    edges_row = df.agg(F.percentile_approx(s, probs, accuracy).alias("q")).first()
-    edges = sorted(set(edges_row["q"] or []))
-    arr = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
-    binned = df.where(s.isNotNull()).withColumn("_bin", F.size(F.filter(arr, lambda e: e < s)))
+    present = df.where(s.isNotNull())
+    edges = quantile_edges(present, score, bins, accuracy)
+    binned = bucketize(present, score, edges, "_bin")
     per_bin = binned.groupBy("_bin").agg(
         F.count_if(y == 1).cast("double").alias("pos"), F.count_if(y != 1).cast("double").alias("neg")
     )

@@ -15,18 +15,31 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _bucket_column(df: DataFrame, col: str, buckets: int, descending: bool):
+def quantile_edges(df: DataFrame, col: str, buckets: int, accuracy: int = 10000) -> list[float]:
+    """Distinct approximate quantile boundaries cutting ``col`` into about ``buckets`` ranges.
+
+    One aggregate; the list returned has at most ``buckets - 1`` values.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q")).first()
-    edges = sorted(set(row["q"] or []))
-    if not edges:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(e)) for e in edges])
-    x = F.col(col).cast("double")
+    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("q")).first()
+    return sorted(set(v for v in (row["q"] or []) if v is not None))
+
+
+def bucketize(df: DataFrame, col: str, edges: list[float], out: str, descending: bool = False) -> DataFrame:
+    """Add the range index of ``col`` among sorted ``edges`` (a binary search per row).
+
+    Equal values share a range; with ``descending`` range 0 holds the largest values.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *edges, float("inf")]
+    tmp = f"_{out}_x"
+    staged = df.withColumn(tmp, F.col(col).cast("double"))
+    ranged = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)
+    index = F.col(out).cast("int")
     if descending:
-        # bucket 0 holds the largest values
-        return F.size(F.filter(arr, lambda e: e >= x))
-    return F.size(F.filter(arr, lambda e: e < x))
+        index = F.lit(len(splits) - 2) - index
+    return ranged.withColumn(out, index).drop(tmp)
 
 
 def running_totals(
@@ -42,8 +55,7 @@ def running_totals(
     Rows with an equal ``order_col`` are included together (a range frame).
     ``order_col`` must be numeric and non-NULL.
     """
-    b = _bucket_column(df, order_col, buckets, descending)
-    tagged = df.withColumn("_bucket", b)
+    tagged = bucketize(df, order_col, quantile_edges(df, order_col, buckets), "_bucket", descending)
     totals = tagged.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -64,8 +76,7 @@ def global_row_index(df: DataFrame, order_cols: list[str], buckets: int = DEFAUL
     The order must be total (the columns a unique key) for the index to be
     deterministic.
     """
-    b = _bucket_column(df, order_cols[0], buckets, descending=False)
-    tagged = df.withColumn("_bucket", b)
+    tagged = bucketize(df, order_cols[0], quantile_edges(df, order_cols[0], buckets), "_bucket")
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
