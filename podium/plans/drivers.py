@@ -52,6 +52,12 @@ INFO_NUMERIC = [
     "constStPosition", "constSeasonPoints", "constSeasonWins",
 ]
 
+# Result columns the joined table uses.
+RESULT_COLUMNS = [
+    "raceId", "driverId", "constructorId", "grid", "position", "positionOrder", "points", "laps",
+    "milliseconds", "fastestLap", "rank", "fastestLapSpeed",
+]
+
 # Order of a driver's rows for the lag features.
 CAREER_ORDER = ["raceDate", "raceId", "resultId"]
 
@@ -176,7 +182,7 @@ def zero_point_results(features: DataFrame) -> DataFrame:
 def joined_of(spark: SparkSession, root: str) -> DataFrame:
     feed = RaceFeed(spark, root)
     return driver_results_joined(
-        typed_results(feed.results()), feed.races(), feed.table("driver_standings"),
+        typed_results(feed.results(), RESULT_COLUMNS), feed.races(), feed.table("driver_standings"),
         feed.table("constructor_standings"), feed.table("pit_stops"),
     )
 

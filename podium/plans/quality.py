@@ -62,7 +62,7 @@ def key_orphans(name: str, child: DataFrame, keys: list[str], parent: DataFrame,
 
 
 def orphan_keys_report(feed: RaceFeed) -> DataFrame:
-    current = typed_results(feed.results())
+    current = typed_results(feed.results(), ["raceId", "driverId", "constructorId", "statusId"])
     races, drivers, teams, status = feed.races(), feed.drivers(), feed.constructors(), feed.finish_status()
     pits = feed.distinct("pit_stops")
     dst, cst = feed.distinct("driver_standings"), feed.distinct("constructor_standings")
@@ -118,7 +118,8 @@ def results_rule_violations(current: DataFrame) -> DataFrame:
 
 def run_results_rule_violations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the violating results to a quarantine table, with the rule broken, and return it."""
-    found = results_rule_violations(typed_results(RaceFeed(spark, root).results()))
+    needed = ["raceId", "position", "positionOrder", "points", "statusId", "milliseconds", "grid", "laps", "fastestLap"]
+    found = results_rule_violations(typed_results(RaceFeed(spark, root).results(), needed))
     return write_table(found, table_path(spark, "quarantine", "results_rule_violations", out))
 
 
@@ -199,19 +200,22 @@ def run_orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_driver_standings_check(spark: SparkSession, root: str) -> DataFrame:
     feed = RaceFeed(spark, root)
-    return driver_standings_check(typed_results(feed.results()), feed.races(), feed.table("driver_standings"))
+    current = typed_results(feed.results(), ["raceId", "driverId", "points", "position"])
+    return driver_standings_check(current, feed.races(), feed.table("driver_standings"))
 
 
 def run_constructor_standings_check(spark: SparkSession, root: str) -> DataFrame:
     feed = RaceFeed(spark, root)
     return constructor_standings_check(
-        typed_results(feed.results()), feed.races(), feed.table("constructor_standings")
+        typed_results(feed.results(), ["raceId", "constructorId", "points", "position"]),
+        feed.races(), feed.table("constructor_standings"),
     )
 
 
 def run_constructor_results_check(spark: SparkSession, root: str) -> DataFrame:
     feed = RaceFeed(spark, root)
-    return constructor_results_check(typed_results(feed.results()), feed.constructor_results())
+    current = typed_results(feed.results(), ["raceId", "constructorId", "points"])
+    return constructor_results_check(current, feed.constructor_results())
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests ---------------

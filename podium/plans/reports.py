@@ -131,13 +131,13 @@ def approx_distinct_drivers(current: DataFrame, races: DataFrame, rsd: float = 0
 # Jobs over a raw feed root -------------------------------------------------
 
 
-def _feed(spark, root):
+def _feed(spark, root, columns):
     feed = RaceFeed(spark, root)
-    return feed, typed_results(feed.results())
+    return feed, typed_results(feed.results(), columns)
 
 
 def run_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["raceId", "driverId", "constructorId"])
     return distinct_counts(current, feed.races())
 
 
@@ -146,7 +146,7 @@ def run_races_per_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_retirement_reasons(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["statusId"])
     return retirement_reasons(current, feed.finish_status())
 
 
@@ -163,7 +163,7 @@ def run_feature_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["driverId", "raceId", "position", "points"])
     return driver_career_summary(current, feed.races(), feed.drivers())
 
 
@@ -173,12 +173,12 @@ def run_pit_stops_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_engine_failures_by_season(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["raceId", "statusId"])
     return engine_failures_by_season(current, feed.races())
 
 
 def run_late_results_report(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["raceId", "loaded_at"])
     return late_results_report(current, feed.races())
 
 
@@ -188,7 +188,7 @@ def run_approx_pit_stop_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
-    feed, current = _feed(spark, root)
+    feed, current = _feed(spark, root, ["raceId", "driverId"])
     return approx_distinct_drivers(current, feed.races())
 
 

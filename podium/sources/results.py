@@ -46,9 +46,12 @@ def latest_versions(raw: DataFrame, key: str = "resultId", version: str = "loade
 
 
 def type_results(raw: DataFrame) -> DataFrame:
-    """Give the feed's text columns their types; NaN points become NULL."""
+    """Give the feed's text columns their types; NaN points become NULL.
+
+    Columns absent from ``raw`` are left out, so a projection can come first.
+    """
     exprs = []
-    for c in TYPED_COLUMNS:
+    for c in [c for c in TYPED_COLUMNS if c in raw.columns]:
         if c in NUMERIC_TEXT:
             exprs.append(parse_number(c, NUMERIC_TEXT[c]).alias(c))
         elif c in PLAIN_TEXT:
@@ -60,8 +63,18 @@ def type_results(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs)
 
 
-def typed_results(raw: DataFrame) -> DataFrame:
-    """The current version of every result, typed."""
+def typed_results(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of every result, typed.
+
+    ``columns`` limits the output to the columns a job needs (plus the key).
+    The latest version depends only on ``resultId`` and ``loaded_at``, so the
+    projection happens before the deduplication: the scan reads, and the
+    shuffle moves, only those columns.
+    """
+    if columns is not None:
+        keep = ["resultId", "loaded_at", *[c for c in columns if c not in ("resultId", "loaded_at")]]
+        current = type_results(latest_versions(raw.select(*keep)))
+        return current.select(*dict.fromkeys(["resultId", *columns]))
     return type_results(latest_versions(raw))
 
 
