@@ -34,15 +34,21 @@ TYPED_COLUMNS = [
 
 
 def latest_versions(raw: DataFrame, key: str = "resultId", version: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
-
-    Rows equal in key and version are copies, so any of them will do. This is
-    a grouped aggregate, so copies collapse map-side before the shuffle, and a
-    restatement wins whatever order the files arrived in.
+    """One row per ``key``: the values of the row with the greatest ``version``.
+
+    Rows equal in key and version are copies, so taking each column's value
+    at the greatest version (one ``max_by`` per column) rebuilds that row.
+    This is a grouped aggregate: copies collapse map-side before the shuffle
+    (a group of copies holding a large share of all rows still sends one row
+    per partition), a restatement wins whatever order the files arrived in,
+    and with fixed-width columns Spark runs it as a hash aggregate.
     """
-    others = [c for c in raw.columns if c != key]
-    latest = raw.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
-    return latest.select(key, *[F.col("_v." + c).alias(c) for c in others])
+    others = [c for c in raw.columns if c not in (key, version)]
+    latest = raw.groupBy(key).agg(
+        F.max(version).alias(version),
+        *[F.max_by(F.col(c), F.col(version)).alias(c) for c in others],
+    )
+    return latest.select(*raw.columns)
 
 
 def type_results(raw: DataFrame) -> DataFrame:
@@ -69,13 +75,14 @@ def typed_results(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     ``columns`` limits the output to the columns a job needs (plus the key).
     The latest version depends only on ``resultId`` and ``loaded_at``, so the
     projection happens before the deduplication: the scan reads, and the
-    shuffle moves, only those columns.
+    shuffle moves, only those columns. Typing also comes first, so numbers
+    cross the shuffle as numbers rather than text.
     """
-    if columns is not None:
-        keep = ["resultId", "loaded_at", *[c for c in columns if c not in ("resultId", "loaded_at")]]
-        current = type_results(latest_versions(raw.select(*keep)))
-        return current.select(*dict.fromkeys(["resultId", *columns]))
-    return type_results(latest_versions(raw))
+    if columns is None:
+        return latest_versions(type_results(raw))
+    keep = ["resultId", "loaded_at", *[c for c in columns if c not in ("resultId", "loaded_at")]]
+    current = latest_versions(type_results(raw.select(*keep)))
+    return current.select(*dict.fromkeys(["resultId", *columns]))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
