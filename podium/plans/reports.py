@@ -128,6 +128,46 @@ def approx_distinct_drivers(current: DataFrame, races: DataFrame, rsd: float = 0
     return rows.groupBy("year").agg(F.approx_count_distinct("driverId", rsd).alias("n_drivers"))
 
 
+def grid_to_finish_gain(current: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver and season: starts, mean grid slot and final order, and mean places gained.
+
+    Places gained is grid minus final order, over entries that started from a
+    grid slot (grid 0, a pit-lane start, has no slot and is left out of the
+    grid and gain means). Results of unknown races are left out.
+    """
+    rows = current.select("driverId", "raceId", "grid", "positionOrder", "position").join(
+        races.select("raceId", "year"), "raceId"
+    )
+    slotted = F.col("grid") > 0
+    return rows.groupBy("driverId", "year").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count("position").alias("n_classified"),
+        F.avg(F.when(slotted, F.col("grid"))).alias("mean_grid"),
+        F.avg("positionOrder").alias("mean_finish_order"),
+        F.avg(F.when(slotted, F.col("grid") - F.col("positionOrder"))).alias("mean_places_gained"),
+    )
+
+
+def teammate_best_finishes(current: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver and season: races shared with at least one team-mate, and how often the
+    driver finished ahead of every team-mate (lowest final order of the team's cars).
+
+    The team's best order per race is a grouped aggregate joined back, so no
+    pairs of team-mates are formed, however many cars a team enters.
+    """
+    rows = current.select("driverId", "constructorId", "raceId", "positionOrder").join(
+        races.select("raceId", "year"), "raceId"
+    )
+    team = rows.groupBy("raceId", "constructorId").agg(
+        F.count(F.lit(1)).alias("_cars"), F.min("positionOrder").alias("_best")
+    )
+    shared = rows.join(team, ["raceId", "constructorId"]).where(F.col("_cars") >= 2)
+    return shared.groupBy("driverId", "year").agg(
+        F.count(F.lit(1)).alias("races_with_teammate"),
+        F.count_if(F.col("positionOrder") == F.col("_best")).alias("ahead_of_teammates"),
+    ).withColumn("ahead_share", F.col("ahead_of_teammates") / F.col("races_with_teammate"))
+
+
 # Jobs over a raw feed root -------------------------------------------------
 
 
@@ -187,6 +227,16 @@ def run_approx_pit_stop_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_pit_stop_quantiles(feed.distinct("pit_stops"), feed.races())
 
 
+def run_grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
+    feed, current = _feed(spark, root, ["driverId", "raceId", "grid", "positionOrder", "position"])
+    return grid_to_finish_gain(current, feed.races())
+
+
+def run_teammate_best_finishes(spark: SparkSession, root: str) -> DataFrame:
+    feed, current = _feed(spark, root, ["driverId", "constructorId", "raceId", "positionOrder"])
+    return teammate_best_finishes(current, feed.races())
+
+
 def run_approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
     feed, current = _feed(spark, root, ["raceId", "driverId"])
     return approx_distinct_drivers(current, feed.races())
@@ -265,3 +315,19 @@ FEATURE_CORRELATIONS_SQL = drivers.DRIVER_TABLES_SQL + "\nUNION ALL\n".join(
     f"FROM info"
     for i, a in enumerate(drivers.INFO_NUMERIC) for b in drivers.INFO_NUMERIC[i + 1:]
 )
+
+GRID_TO_FINISH_GAIN_SQL = _TYPED + """
+SELECT t.driverId, ra.year, count(*) AS starts, count(t.position) AS n_classified,
+  avg(CASE WHEN t.grid > 0 THEN t.grid END) AS mean_grid, avg(t.positionOrder) AS mean_finish_order,
+  avg(CASE WHEN t.grid > 0 THEN t.grid - t.positionOrder END) AS mean_places_gained
+FROM typed t JOIN races ra USING (raceId) GROUP BY t.driverId, ra.year
+"""
+
+TEAMMATE_BEST_FINISHES_SQL = _TYPED + """,
+r AS (SELECT t.driverId, t.constructorId, t.raceId, t.positionOrder, ra.year FROM typed t JOIN races ra USING (raceId)),
+team AS (SELECT raceId, constructorId, count(*) AS cars, min(positionOrder) AS best FROM r GROUP BY ALL)
+SELECT r.driverId, r.year, count(*) AS races_with_teammate,
+  count(*) FILTER (WHERE r.positionOrder = team.best) AS ahead_of_teammates,
+  count(*) FILTER (WHERE r.positionOrder = team.best) / count(*) AS ahead_share
+FROM r JOIN team USING (raceId, constructorId) WHERE team.cars >= 2 GROUP BY r.driverId, r.year
+"""

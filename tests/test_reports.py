@@ -18,6 +18,8 @@ EXACT = {
     "null_counts": (reports.run_null_counts, reports.NULL_COUNTS_SQL),
     "describe_driver_results": (reports.run_describe_driver_results, reports.DESCRIBE_DRIVER_RESULTS_SQL),
     "feature_correlations": (reports.run_feature_correlations, reports.FEATURE_CORRELATIONS_SQL),
+    "grid_to_finish_gain": (reports.run_grid_to_finish_gain, reports.GRID_TO_FINISH_GAIN_SQL),
+    "teammate_best_finishes": (reports.run_teammate_best_finishes, reports.TEAMMATE_BEST_FINISHES_SQL),
 }
 
 
