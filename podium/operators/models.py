@@ -154,12 +154,16 @@ def logit_inference(train: DataFrame, features: list[str], label: str, intercept
 
 
 # Forests -------------------------------------------------------------------------
+#
+# Node ids are cached per row and tree (checkpointed in the session's checkpoint
+# directory) instead of walking every tree again at each level; the fitted
+# forest is the same, the passes are cheaper.
 
 def forest_classifier(features: list[str], label: str, trees: int = 1000, depth: int = 5,
                       per_split: str = "5", seed: int = 2018) -> Pipeline:
     rf = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy=per_split, seed=seed,
+        featureSubsetStrategy=per_split, seed=seed, cacheNodeIds=True,
     )
     return Pipeline(stages=[assemble(features), rf])
 
@@ -168,7 +172,7 @@ def forest_regressor(features: list[str], label: str, trees: int = 1000, depth:
                      per_split: str = "10", seed: int = 2018) -> Pipeline:
     rf = RandomForestRegressor(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy=per_split, seed=seed,
+        featureSubsetStrategy=per_split, seed=seed, cacheNodeIds=True,
     )
     return Pipeline(stages=[assemble(features), rf])
 
