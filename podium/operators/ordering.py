@@ -106,3 +106,63 @@ def contiguous_folds(df: DataFrame, order_cols: list[str], k: int = 5, name: str
     big = r * (q + 1)
     fold = F.when(i < big, F.floor(i / (q + 1))).otherwise(r + F.floor((i - big) / q))
     return idx.withColumn(name, fold.cast("int")).drop("row_index", "n_rows")
+
+
+def sequence_lags(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    columns: list[str],
+    n: int,
+    name: str = "{col}RM{k}",
+    default=None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the values of each row's 1st..n-th earlier row with the same ``key``.
+
+    Same result as ``lag`` over a window partitioned by ``key``, but no key
+    is ever held by one task: rows are range-partitioned on (key, order), so
+    the ranges split even a key holding a large share of all rows. Lags are
+    taken within each range and stored once (range bounds come from a sample,
+    so the ranges must be computed in a single pass); the first ``n`` rows of
+    a range then look up their earlier rows among the last ``n`` rows of the
+    preceding ranges, a table of at most ``n`` rows per range that is
+    broadcast. ``default`` fills rows with no such earlier row. The order
+    must be total within a key.
+    """
+    from podium.sources.zones import persist_for_reuse
+
+    spark = df.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sort_cols = [key, *order]
+    within = Window.partitionBy("_pid").orderBy(*sort_cols)
+    local = {"_rn": F.row_number().over(within), "_cnt": F.count(F.lit(1)).over(Window.partitionBy("_pid"))}
+    for k in range(1, n + 1):
+        local[f"_lkey{k}"] = F.lag(key, k).over(within)
+        for c in columns:
+            local[f"_l{k}_{c}"] = F.lag(c, k).over(within)
+    ranged = persist_for_reuse(
+        df.repartitionByRange(parts, *sort_cols).withColumn("_pid", F.spark_partition_id()).withColumns(local)
+    )
+    counts = ranged.groupBy("_pid").agg(F.max("_cnt").alias("_c"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    indexed = ranged.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_rn") - 1)
+    tails = indexed.where(F.col("_rn") > F.col("_cnt") - n).select(
+        F.col("_g").alias("_tg"), F.col(key).alias("_tkey"), *[F.col(c).alias(f"_t_{c}") for c in columns]
+    )
+    out = indexed
+    new = {}
+    for k in range(1, n + 1):
+        looked = tails.select(
+            (F.col("_tg") + k).alias(f"_g{k}"), F.col("_tkey").alias(f"_tkey{k}"),
+            *[F.col(f"_t_{c}").alias(f"_t{k}_{c}") for c in columns],
+        )
+        out = out.join(F.broadcast(looked), out["_g"] == looked[f"_g{k}"], "left")
+        same_local = F.col(f"_lkey{k}") == F.col(key)
+        same_tail = F.col(f"_tkey{k}") == F.col(key)
+        for c in columns:
+            near = F.when(same_local, F.col(f"_l{k}_{c}")).otherwise(F.lit(default))
+            far = F.when(same_tail, F.col(f"_t{k}_{c}")).otherwise(F.lit(default))
+            new[name.format(col=c, k=k)] = F.when(F.col("_rn") > k, near).otherwise(far)
+    return out.withColumns(new).select(*df.columns, *new.keys())

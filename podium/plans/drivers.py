@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.scalars import NULL_TOKEN, flag, flag_label, join_names, parse_date, round_half_up
 from podium.operators.cleaning import fill_constants, first_by_key, impute_group_mean
-from podium.operators.windows import previous_flags, previous_rows
+from podium.operators.ordering import sequence_lags
 from podium.sources.feed import RaceFeed
 from podium.sources.results import TYPED_RESULTS_SQL, typed_results
 from podium.sources.zones import table_path, write_table
@@ -151,17 +151,22 @@ def driver_results_info(clean: DataFrame, races: DataFrame, drivers: DataFrame,
 
 
 def driver_features(clean: DataFrame) -> DataFrame:
-    """Clean results plus the second-place label, its text and the previous three finishes."""
+    """Clean results plus the second-place label, its text and the previous three finishes.
+
+    A career can be long, so the lags use range partitions over the career
+    order rather than a window partitioned by driver (see ``sequence_lags``).
+    An earlier row that does not exist reads as unplaced (999), which is never
+    a second place, so the second-place flags follow from the lagged finishes.
+    """
     labelled = clean.withColumns({
         "drivSecPos": flag(F.col("finishPosition") == 2),
     }).withColumn("drivSecPosCat", flag_label("drivSecPos"))
-    lagged = previous_rows(
-        labelled, {"finishPosition": "finishPosition"}, ["driverId"], CAREER_ORDER, n=3,
-        name="{col}RM{k}", default=UNPLACED,
-    )
-    return previous_flags(
-        lagged, "finishPosition", ["driverId"], CAREER_ORDER, equals=2, n=3, name="drivSecPosRM{k}"
+    lagged = sequence_lags(
+        labelled, "driverId", CAREER_ORDER, ["finishPosition"], n=3, name="{col}RM{k}", default=UNPLACED,
     )
+    return lagged.withColumns({
+        f"drivSecPosRM{k}": flag(F.col(f"finishPositionRM{k}") == 2) for k in (1, 2, 3)
+    })
 
 
 def zero_point_results(features: DataFrame) -> DataFrame:

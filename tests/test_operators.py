@@ -163,3 +163,21 @@ def test_box_stats_interpolated(spark):
     r = profile.box_stats(df, ["g"]).first()
     assert (r["q1"], r["median"], r["q3"]) == (2.0, 3.0, 4.0)
     assert (r["whisker_lo"], r["whisker_hi"], r["n_outliers"]) == (1.0, 4.0, 1)
+
+
+def test_sequence_lags_split_hot_key(spark):
+    rng = random.Random(11)
+    # one key holds most rows, so its rows span many ranges, some shorter than the lag depth
+    rows = [(0 if rng.random() < 0.7 else rng.randint(1, 9), i, rng.randint(1, 30)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = ordering.sequence_lags(df, "k", ["t"], ["v"], n=3, name="{col}_{k}", default=-1, partitions=37)
+    assert got.count() == len(rows)
+    by_key = {}
+    for k, t, v in sorted(rows):
+        by_key.setdefault(k, []).append((t, v))
+    expected = {}
+    for k, seq in by_key.items():
+        for i, (t, v) in enumerate(seq):
+            expected[(k, t)] = tuple(seq[i - j][1] if i - j >= 0 else -1 for j in (1, 2, 3))
+    for r in got.collect():
+        assert (r["v_1"], r["v_2"], r["v_3"]) == expected[(r["k"], r["t"])]
