@@ -166,3 +166,17 @@ def sequence_lags(
             far = F.when(same_tail, F.col(f"_t{k}_{c}")).otherwise(F.lit(default))
             new[name.format(col=c, k=k)] = F.when(F.col("_rn") > k, near).otherwise(far)
     return out.withColumns(new).select(*df.columns, *new.keys())
+
+
+def largest_key_share(df: DataFrame, key: str) -> float:
+    """The share of rows held by the most frequent value of ``key`` (one grouped aggregate)."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
+    return (row[0] or 0) / row[1] if row[1] else 0.0
+
+
+def holds_hot_key(df: DataFrame, key: str) -> bool:
+    """True when one value of ``key`` holds more rows than a task's fair share
+    (all rows divided by the session's task slots), so a window partitioned by
+    ``key`` would leave one task with more than its share of the work."""
+    slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return largest_key_share(df, key) > 1.0 / slots

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.scalars import NULL_TOKEN, flag, flag_label, join_names, parse_date, round_half_up
 from podium.operators.cleaning import fill_constants, first_by_key, impute_group_mean
-from podium.operators.ordering import sequence_lags
+from podium.operators.ordering import holds_hot_key, sequence_lags
+from podium.operators.windows import previous_rows
 from podium.sources.feed import RaceFeed
 from podium.sources.results import TYPED_RESULTS_SQL, typed_results
 from podium.sources.zones import table_path, write_table
@@ -150,20 +151,28 @@ def driver_results_info(clean: DataFrame, races: DataFrame, drivers: DataFrame,
     )
 
 
-def driver_features(clean: DataFrame) -> DataFrame:
+def driver_features(clean: DataFrame, hot_driver: bool = False) -> DataFrame:
     """Clean results plus the second-place label, its text and the previous three finishes.
 
-    A career can be long, so the lags use range partitions over the career
-    order rather than a window partitioned by driver (see ``sequence_lags``).
+    The lags are a window partitioned by driver. When one driver holds more
+    than a task's share of the rows (``hot_driver``), they use range
+    partitions over the career order instead (``sequence_lags``), which split
+    that driver's rows over many tasks at the cost of an extra pass.
     An earlier row that does not exist reads as unplaced (999), which is never
     a second place, so the second-place flags follow from the lagged finishes.
     """
     labelled = clean.withColumns({
         "drivSecPos": flag(F.col("finishPosition") == 2),
     }).withColumn("drivSecPosCat", flag_label("drivSecPos"))
-    lagged = sequence_lags(
-        labelled, "driverId", CAREER_ORDER, ["finishPosition"], n=3, name="{col}RM{k}", default=UNPLACED,
-    )
+    if hot_driver:
+        lagged = sequence_lags(
+            labelled, "driverId", CAREER_ORDER, ["finishPosition"], n=3, name="{col}RM{k}", default=UNPLACED,
+        )
+    else:
+        lagged = previous_rows(
+            labelled, {"finishPosition": "finishPosition"}, ["driverId"], CAREER_ORDER, n=3,
+            name="{col}RM{k}", default=UNPLACED,
+        )
     return lagged.withColumns({
         f"drivSecPosRM{k}": flag(F.col(f"finishPositionRM{k}") == 2) for k in (1, 2, 3)
     })
@@ -202,7 +211,9 @@ def info_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_of(spark: SparkSession, root: str) -> DataFrame:
-    return driver_features(clean_of(spark, root))
+    """Driver features; the hot-driver check reads one column of the raw results."""
+    hot = holds_hot_key(RaceFeed(spark, root).results().select("driverId"), "driverId")
+    return driver_features(clean_of(spark, root), hot_driver=hot)
 
 
 def run_driver_results_joined(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -26,3 +26,15 @@ def test_features(spark, scale, out_dir):
     root = data_dir(scale)
     assert_matches_sql(drivers.run_driver_features(spark, root, out_dir), root, drivers.DRIVER_FEATURES_SQL)
     assert_matches_sql(drivers.run_zero_point_results(spark, root), root, drivers.ZERO_POINT_RESULTS_SQL)
+
+
+def test_features_same_with_range_partitioned_lags(spark):
+    from pyspark.sql import functions as F
+
+    clean = drivers.clean_of(spark, data_dir("odd"))
+    plain = drivers.driver_features(clean)
+    ranged = drivers.driver_features(clean, hot_driver=True)
+    cols = ["resultId", *[f"finishPositionRM{k}" for k in (1, 2, 3)], *[f"drivSecPosRM{k}" for k in (1, 2, 3)]]
+    assert plain.select(*cols).exceptAll(ranged.select(*cols)).count() == 0
+    assert ranged.count() == plain.count()
+    assert ranged.where(F.col("finishPositionRM1").isNull()).count() == 0
