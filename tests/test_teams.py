@@ -44,3 +44,33 @@ def test_constructor_season_features(spark, scale, out_dir):
     assert rows_of_spark(df) == normalise(expected[df.columns])
     gp = [c for c in df.columns if c.startswith("gp_")]
     assert gp == sorted(gp, key=lambda c: int(c[3:]))
+
+
+def test_season_features_hand_cases(spark):
+    from pyspark.sql import functions as F
+
+    from podium.sources import schemas
+
+    races = spark.createDataFrame(
+        [(1, 2000, 1, 7, "A GP", "2000-03-01", None, 1), (2, 2000, 2, 8, "B GP", "2000-04-01", None, 1)],
+        schemas.RACES,
+    )
+    teams_table = spark.createDataFrame([(10, "ten", "Ten", "X"), (11, "eleven", "Eleven", "Y")], schemas.CONSTRUCTORS)
+    # team 11 is missing from the final round's table; team 10 has 2 and 3 wins in two rows at circuit 7
+    standings = spark.createDataFrame([
+        (100, 1, 10, 25.0, 1, "1", 2), (101, 1, 10, 25.0, 1, "1", 3), (102, 1, 11, 18.0, 2, "2", 0),
+        (103, 2, 10, 43.0, 1, "1", 3),
+    ], schemas.CONSTRUCTOR_STANDINGS)
+    info = spark.createDataFrame([
+        (1, 1, 1, 10, 2000, 10.0, 1, 1, "ten"), (2, 1, 2, 11, 2000, 6.0, 2, 5, "eleven"),
+    ], "resultId long, raceId long, driverId long, constructorId long, year int, points double, "
+       "position int, statusId long, constructorRef string").withColumns({
+        "fastestLap": F.lit(None).cast("int"), "fastestLapSpeed": F.lit(None).cast("double"),
+    })
+    champ = teams.constructor_championships(standings, races, teams_table)
+    rows = {r["constructorId"]: r for r in teams.constructor_season_features(info, champ, races).collect()}
+    assert rows[10]["gp_7"] == 2.5 and rows[10]["gp_8"] == 3.0
+    assert rows[11]["gp_8"] is None
+    assert rows[10]["position"] == 1 and rows[10]["champion"] == 1
+    assert rows[11]["position"] is None and rows[11]["champion"] == 0
+    assert rows[11]["engineproblem"] == 1.0 and rows[11]["avg_fastestlap"] is None
