@@ -67,6 +67,25 @@ def season_champions(championships: DataFrame) -> DataFrame:
     )
 
 
+def season_champions_from_standings(standings: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Season champions straight from the raw team standings.
+
+    Same rows as ``season_champions(constructor_championships(...))``, but
+    the leaders (position 1) are kept before copies are removed, which is
+    equivalent because rows sharing a standings id are copies, so only about
+    one row per race crosses the deduplication shuffle. The final rounds need
+    only the distinct races that have standings rows.
+    """
+    leaders = constructor_championships(standings.where(F.col("position") == 1), races, constructors)
+    with_rows = standings.select("raceId").distinct().join(races.select("raceId", "year", "round"), "raceId")
+    finals = with_rows.groupBy("year").agg(F.max("round").alias("final_round"))
+    return (
+        leaders.join(finals, "year")
+        .where(F.col("round") == F.col("final_round"))
+        .select("year", "round", "raceId", "constructorId", "constructorRef", "points", "wins")
+    )
+
+
 def latest_champions(champions: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most recent champion rows (a distributed top-k, fully tie-broken)."""
     return champions.orderBy(F.desc("year"), F.desc("raceId"), F.asc("constructorId")).limit(k)
@@ -191,16 +210,21 @@ def run_constructor_season_features(spark: SparkSession, root: str, out: str | N
     return write_table(features_of(spark, root), table_path(spark, "processed", "constructor_features", out))
 
 
+def champions_of(spark: SparkSession, root: str) -> DataFrame:
+    feed = RaceFeed(spark, root)
+    return season_champions_from_standings(feed.table("constructor_standings"), feed.races(), feed.constructors())
+
+
 def run_season_champions(spark: SparkSession, root: str) -> DataFrame:
-    return season_champions(championships_of(spark, root))
+    return champions_of(spark, root)
 
 
 def run_latest_champions(spark: SparkSession, root: str) -> DataFrame:
-    return latest_champions(season_champions(championships_of(spark, root)))
+    return latest_champions(champions_of(spark, root))
 
 
 def run_titles_per_constructor(spark: SparkSession, root: str) -> DataFrame:
-    return titles_per_constructor(season_champions(championships_of(spark, root)))
+    return titles_per_constructor(champions_of(spark, root))
 
 
 def run_single_win_standings(spark: SparkSession, root: str) -> DataFrame:

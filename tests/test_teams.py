@@ -74,3 +74,13 @@ def test_season_features_hand_cases(spark):
     assert rows[10]["position"] == 1 and rows[10]["champion"] == 1
     assert rows[11]["position"] is None and rows[11]["champion"] == 0
     assert rows[11]["engineproblem"] == 1.0 and rows[11]["avg_fastestlap"] is None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_champions_from_standings_equal_the_table_route(spark, scale):
+    from podium.sources.feed import RaceFeed
+
+    feed = RaceFeed(spark, data_dir(scale))
+    direct = teams.season_champions_from_standings(feed.table("constructor_standings"), feed.races(), feed.constructors())
+    via_table = teams.season_champions(teams.championships_of(spark, data_dir(scale)))
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_table.collect()))
