@@ -53,8 +53,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id:
         for batch in batches:
             for keys, texts in grouped(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 rows = []
-                for key, ids in zip(keys, encode(texts)):
-                    ids += end
+                for key, text in zip(keys, texts):
+                    ids = encode(text) + end
                     start, total = 0, len(ids) // 4
                     for length in binary_lengths(total, longest):
                         rows.append((key, start, length, total, ids[4 * start : 4 * (start + length)]))

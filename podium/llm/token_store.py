@@ -47,7 +47,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     sample = short.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).select("text")
     texts = [r["text"] for r in sample.collect()]
     encode = encoder(tokenizer)
-    ids = [_serialized(x, _width(encode.vocabulary)) for x in encode.encode(texts)]
+    ids = [_serialized(encode.encode(t), _width(encode.vocabulary)) for t in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -101,8 +101,8 @@ def write_store(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
         for batch in batches:
             key_type = batch.schema.types[0]
             for group, texts in grouped(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for key, ids in zip(group, encode.encode(texts)):
-                    ids += end
+                for key, text in zip(group, texts):
+                    ids = encode.encode(text) + end
                     frames += compress(_serialized(ids, width))
                     keys.append(key), ends.append(len(frames)), counts.append(len(ids) // 4)
                     if len(frames) >= SEGMENT_BYTES:
