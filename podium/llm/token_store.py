@@ -44,8 +44,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     import zstandard
 
     short = docs.where(F.char_length("text").between(1, SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).select("text")
-    texts = [r["text"] for r in sample.collect()]
+    chosen = short.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = short.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+    texts = sorted(r["text"] for r in sample.limit(SAMPLE_DOCUMENTS).collect())
     encode = encoder(tokenizer)
     ids = [_serialized(encode.encode(t), _width(encode.vocabulary)) for t in texts]
     try:
