@@ -8,9 +8,10 @@ and it counts as unsure when the next best leaves hardly more.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm.storage import table
@@ -56,6 +57,34 @@ def fit_dictionaries(labelled: DataFrame) -> list[tuple[str, bytes]]:
     return [(r["lang"], texts[r["lang"]][:DICTIONARY_BYTES]) for r in common if texts.get(r["lang"])]
 
 
+def language_of(text: str, dictionaries: list[tuple[str, bytes]]) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``sure`` for a text column, see identify_language."""
+    encoders: list = []  # made once in each task
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("sure", pa.bool_())])
+
+    def judge(text: str | None) -> tuple[str, float, bool]:
+        words = letters_only(text or "")
+        if not words or not encoders:
+            return UNKNOWN, 0.0, False
+        pieces = [words[i : i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]
+        sizes = [sum(len(encode(p)) for p in pieces) for encode in encoders]
+        least = min(sizes)
+        score = 1 / sum(0.5 ** min(8 * (s - least), 1000) for s in sizes)
+        following = sorted(sizes)[1] if len(sizes) > 1 else len(words)
+        return dictionaries[sizes.index(least)][0], score, following - least >= MIN_MARGIN * following
+
+    @F.arrow_udf("lang_pred string, score double, sure boolean")
+    def judged(texts: pa.Array) -> pa.Array:
+        for _, content in dictionaries[len(encoders) :]:
+            known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=LEVEL)
+            encoders.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False).compress)
+        columns = zip(*[judge(t.as_py()) for t in texts])
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)) if len(texts) else pa.array([], kind)
+
+    return judged(text)
+
+
 def identify_language(docs: DataFrame, dictionaries: list[tuple[str, bytes]]) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``sure`` of every document.
 
@@ -67,41 +96,15 @@ def identify_language(docs: DataFrame, dictionaries: list[tuple[str, bytes]]) ->
     repeat or have null ids are judged like others; other columns are ignored;
     an empty table gives no rows.
     """
+    return docs.select("doc_id", language_of("text", dictionaries).alias("found")).select("doc_id", "found.*")
+
+
+def in_known_language(docs: DataFrame, dictionaries: list[tuple[str, bytes]]) -> DataFrame:
+    """The documents whose language is sure, with all their columns."""
+    return docs.where(language_of("text", dictionaries)["sure"])
+
 
-    def judge(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import zstandard
-
-        encoders = []
-        for _, text in dictionaries:
-            content = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            encoders.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False).compress)
-
-        def best(text: str | None) -> tuple[str, float, bool]:
-            words = letters_only(text or "")
-            if not words or not encoders:
-                return UNKNOWN, 0.0, False
-            pieces = [words[i : i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]
-            sizes = [sum(len(encode(p)) for p in pieces) for encode in encoders]
-            least = min(sizes)
-            score = 1 / sum(0.5 ** min(8 * (s - least), 1000) for s in sizes)
-            following = sorted(sizes)[1] if len(sizes) > 1 else len(words)
-            return dictionaries[sizes.index(least)][0], score, following - least >= MIN_MARGIN * following
-
-        for batch in batches:
-            found = [best(t.as_py()) for t in batch.column(1)]
-            columns = list(zip(*found)) or [(), (), ()]
-            yield pa.record_batch(
-                [batch.column(0), *[pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]],
-                names=["doc_id", "lang_pred", "score", "sure"],
-            )
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {key}, lang_pred string, score double, sure boolean")
-
-
-def held_out() -> F.col:
+def held_out() -> Column:
     """Whether a document is kept from learning: one in four, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
