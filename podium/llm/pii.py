@@ -196,7 +196,9 @@ def redact(docs: DataFrame) -> DataFrame:
     personal data stay as they are.
     """
     pos = lambda s: F.struct(s["start"], s["end"], s["kind"])
-    found = with_personal_data(docs).withColumn("_spans", F.array_sort(F.transform(F.concat("_base", "_added"), pos)))
+    # In one struct, the documents' columns can't clash with those made here.
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    found = with_personal_data(rows).withColumn("_spans", F.array_sort(F.transform(F.concat("_base", "_added"), pos)))
 
     def merge(done: Column, s: Column) -> Column:
         last = F.get(done, F.size(done) - 1)
@@ -212,7 +214,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     rest = F.substring("text", F.element_at("_spans", -1)["end"].cast("int") + 1, F.char_length("text"))
     clean = F.when(F.size("_spans") > 0, F.concat(F.array_join(F.transform("_spans", piece), ""), rest)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    return found.select(F.col("_row").withField("text", clean).alias("_row")).select("_row.*")
 
 
 def run_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -116,11 +116,13 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFra
     each text. All columns are returned.
     """
     found = near_duplicates(docs, shingle, distance)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct().withColumn("_kept", F.lit(True))
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    copies = Window.partitionBy("doc_id", nameless).orderBy(F.xxhash64("text"))
-    chosen = docs.join(kept, "doc_id", "left").where("_kept or doc_id is null")
-    return chosen.withColumn("_n", F.row_number().over(copies)).where("_n = 1").select(*docs.columns)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    # In one struct, the documents' columns can't clash with those made here.
+    rows = docs.select(F.struct("*").alias("row"))
+    chosen = rows.join(kept, F.col("row.doc_id") == F.col("kept_id"), "left").where("kept_id is not null or row.doc_id is null")
+    nameless = F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text"))
+    copies = Window.partitionBy("row.doc_id", nameless).orderBy(F.xxhash64("row.text"))
+    return chosen.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,8 @@ class TextEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(MARKS)
-        if len(word) < len(piece) and word[-1:].isalpha():
-            # A word and the marks behind it are separate tokens.
+        if len(word) < len(piece) and word[-1:].lower()[-1:].isalpha():
+            # A word and the marks behind it are separate tokens, unless its lower case ends in a mark.
             ids = self[word] + self[piece[len(word) :]]
         elif (letters := piece.removeprefix(" ")).isalpha() and max(letters) < "\u0100":
             # The steps before the model only fold the case of a Latin word and spell its bytes as characters.
