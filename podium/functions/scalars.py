@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The feed's spelling of a missing value in text exported from CSV.
 NULL_TOKEN = "\\N"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _col(c) -> Column:
@@ -21,19 +21,19 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Text with white space removed from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def clean_text(c, token: str = NULL_TOKEN) -> Column:
     """Trimmed text, or NULL for the missing token, an empty or all-blank cell."""
-    t = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    t = strip_space(c)
     return F.when((t == F.lit(token)) | (t == F.lit("")), F.lit(None)).otherwise(t)
 
 
 def missing_text(c, token: str = NULL_TOKEN) -> Column:
     """The text as stored, but NULL where the cell is missing (token, empty, blank)."""
     col = _col(c)
-    t = F.regexp_replace(col, _EDGE_SPACE, "")
+    t = strip_space(col)
     return F.when((t == F.lit(token)) | (t == F.lit("")), F.lit(None)).otherwise(col)
 
 
@@ -54,12 +54,6 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(col), F.lit(None)).otherwise(col)
 
 
-def nullify_token(c, token: str = NULL_TOKEN) -> Column:
-    """A text cell that contains the missing token anywhere becomes NULL."""
-    col = _col(c)
-    return F.when(col.contains(token), F.lit(None)).otherwise(col)
-
-
 def join_names(first, last) -> Column:
     """First and last name joined with no separator; NULL if either is NULL."""
     return F.concat(_col(first), _col(last))

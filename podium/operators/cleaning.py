@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 
 def fill_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
@@ -18,15 +17,11 @@ def fill_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
 def impute_group_mean(df: DataFrame, col: str, keys: list[str], as_type: str = "double") -> DataFrame:
     """Replace NULL in ``col`` with the mean of its group's non-NULL values.
 
-    A group with no value stays NULL. The means come from a grouped aggregate
-    (combined map-side, one row per group) joined back on the keys.
+    A group with no value stays NULL. For groups that fit a task, such as the
+    entries of a race: the mean is a window over the group, so ``df`` is read once.
     """
-    means = df.groupBy(*keys).agg(F.avg(col).alias("_group_mean"))
-    return (
-        df.join(means, keys, "left")
-        .withColumn(col, F.coalesce(F.col(col).cast(as_type), F.col("_group_mean")))
-        .select(*df.columns)
-    )
+    mean = F.avg(col).over(Window.partitionBy(*keys))
+    return df.withColumn(col, F.coalesce(F.col(col).cast(as_type), mean))
 
 
 def recode(df: DataFrame, cols: list[str], old, new) -> DataFrame:
@@ -36,16 +31,6 @@ def recode(df: DataFrame, cols: list[str], old, new) -> DataFrame:
     )
 
 
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop columns; names that are not present are ignored."""
-    return df.drop(*cols)
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of the numeric columns, in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
 def first_by_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_col`` (an aggregate, not a window)."""
     others = [c for c in df.columns if c not in keys]

@@ -7,7 +7,7 @@ these work with any model, or with any score at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.scalars import ratio_or_zero, safe_ratio
@@ -67,23 +67,27 @@ def accuracy(df: DataFrame, label: str, pred: str) -> DataFrame:
 
 
 def class_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
-    """Per label value c present: n_c, precision, recall (= TPR), F1 and FPR; zero denominators give 0."""
-    y, p = F.col(label), F.col(pred)
-    by_label = df.groupBy(F.col(label).alias("class")).agg(
-        F.count(F.lit(1)).alias("n_c"), F.count_if(y == p).alias("tp_c")
+    """Per label value c present: n_c, precision, recall (= TPR), F1 and FPR; zero denominators give 0.
+
+    Rows are counted once by label and prediction; all else comes from these few counts.
+    """
+    cells = df.groupBy(F.col(label).alias("y"), F.col(pred).cast(df.schema[label].dataType).alias("p")).agg(F.count(F.lit(1)).alias("m"))
+    hit = F.when(F.col("y") == F.col("p"), F.col("m")).otherwise(0)
+    sides = F.array(
+        F.struct(F.col("y").alias("class"), F.col("m").alias("n_c"), hit.alias("tp_c"), F.lit(0).cast("bigint").alias("pred_c")),
+        F.struct(F.col("p").alias("class"), F.lit(0).cast("bigint").alias("n_c"), F.lit(0).cast("bigint").alias("tp_c"), F.col("m").alias("pred_c")),
     )
-    by_pred = df.groupBy(F.col(pred).alias("class")).agg(F.count(F.lit(1)).alias("pred_c"))
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    joined = _attach(by_label.join(by_pred, "class", "left"), total)
-    pred_c = F.coalesce(F.col("pred_c"), F.lit(0))
-    precision = ratio_or_zero(F.col("tp_c"), pred_c)
+    classes = cells.select(F.inline(sides)).groupBy("class").agg(*[F.sum(c).alias(c) for c in ("n_c", "tp_c", "pred_c")])
+    # A row for each class, so one task holds them all.
+    joined = classes.withColumn("n", F.sum("n_c").over(Window.partitionBy())).where("n_c > 0")
+    precision = ratio_or_zero(F.col("tp_c"), F.col("pred_c"))
     recall = ratio_or_zero(F.col("tp_c"), F.col("n_c"))
     return joined.select(
         "class", "n", "n_c",
         precision.alias("precision"),
         recall.alias("recall"),
         _f1(precision, recall).alias("f1"),
-        ratio_or_zero(pred_c - F.col("tp_c"), F.col("n") - F.col("n_c")).alias("fpr"),
+        ratio_or_zero(F.col("pred_c") - F.col("tp_c"), F.col("n") - F.col("n_c")).alias("fpr"),
     )
 
 

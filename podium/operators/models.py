@@ -159,6 +159,16 @@ def logit_inference(train: DataFrame, features: list[str], label: str, intercept
 # directory) instead of walking every tree again at each level; the fitted
 # forest is the same, the passes are cheaper.
 
+def fixed_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The rows in ``partitions`` parts by a hash of ``key``, in order of it.
+
+    A forest draws its samples by part and row, so the same seed and number of
+    parts give the same forest however the table is stored or whatever cluster
+    fits it. ``key`` must be unique.
+    """
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def forest_classifier(features: list[str], label: str, trees: int = 1000, depth: int = 5,
                       per_split: str = "5", seed: int = 2018) -> Pipeline:
     rf = RandomForestClassifier(

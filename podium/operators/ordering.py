@@ -9,7 +9,7 @@ the window runs within each bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
@@ -32,6 +32,8 @@ def bucketize(df: DataFrame, col: str, edges: list[float], out: str, descending:
     """
     from pyspark.ml.feature import Bucketizer
 
+    if not edges:
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf"), *edges, float("inf")]
     tmp = f"_{out}_x"
     staged = df.withColumn(tmp, F.col(col).cast("double"))
@@ -111,72 +113,41 @@ def contiguous_folds(df: DataFrame, order_cols: list[str], k: int = 5, name: str
 def sequence_lags(
     df: DataFrame,
     key: str,
+    period: Column,
     order: list[str],
     columns: list[str],
     n: int,
     name: str = "{col}RM{k}",
     default=None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add the values of each row's 1st..n-th earlier row with the same ``key``.
 
-    Same result as ``lag`` over a window partitioned by ``key``, but no key
-    is ever held by one task: rows are range-partitioned on (key, order), so
-    the ranges split even a key holding a large share of all rows. Lags are
-    taken within each range and stored once (range bounds come from a sample,
-    so the ranges must be computed in a single pass); the first ``n`` rows of
-    a range then look up their earlier rows among the last ``n`` rows of the
-    preceding ranges, a table of at most ``n`` rows per range that is
-    broadcast. ``default`` fills rows with no such earlier row. The order
-    must be total within a key.
+    Same result as ``lag`` over a window partitioned by ``key``, but no task
+    holds more than one key's rows of one ``period``: a non-NULL value that
+    never falls along ``order``, such as the year. Lags are taken within
+    (key, period); the last ``n`` rows of each period form a small table, from
+    which the first rows of later periods take what they lack. ``default``
+    fills rows with no such earlier row; a NULL in an earlier row stays NULL.
+    The order must be total within a key. ``df`` is read twice, so a costly
+    one should be stored first.
     """
-    from podium.sources.zones import persist_for_reuse
-
-    spark = df.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sort_cols = [key, *order]
-    within = Window.partitionBy("_pid").orderBy(*sort_cols)
-    local = {"_rn": F.row_number().over(within), "_cnt": F.count(F.lit(1)).over(Window.partitionBy("_pid"))}
-    for k in range(1, n + 1):
-        local[f"_lkey{k}"] = F.lag(key, k).over(within)
-        for c in columns:
-            local[f"_l{k}_{c}"] = F.lag(c, k).over(within)
-    ranged = persist_for_reuse(
-        df.repartitionByRange(parts, *sort_cols).withColumn("_pid", F.spark_partition_id()).withColumns(local)
+    rows = df.withColumn("_period", period)
+    last = F.slice(F.sort_array(F.collect_list(F.struct(*order, F.struct(*columns).alias("_v"))), asc=False), 1, n)
+    ends = rows.groupBy(key, "_period").agg(last.alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(F.desc("_period")).rowsBetween(1, n)
+    carried = ends.select(
+        F.col(key).alias("_key"), F.col("_period").alias("_of"), F.flatten(F.collect_list("_last").over(earlier)).alias("_before")
     )
-    counts = ranged.groupBy("_pid").agg(F.max("_cnt").alias("_c"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    indexed = ranged.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_rn") - 1)
-    tails = indexed.where(F.col("_rn") > F.col("_cnt") - n).select(
-        F.col("_g").alias("_tg"), F.col(key).alias("_tkey"), *[F.col(c).alias(f"_t_{c}") for c in columns]
+    within = Window.partitionBy(key, "_period").orderBy(*order)
+    near = {f"_near{k}": F.lag(F.struct(*columns), k).over(within) for k in range(1, n + 1)}
+    joined = rows.withColumns({"_rn": F.row_number().over(within), **near}).join(
+        carried, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_period") == F.col("_of")), "left"
     )
-    out = indexed
     new = {}
     for k in range(1, n + 1):
-        looked = tails.select(
-            (F.col("_tg") + k).alias(f"_g{k}"), F.col("_tkey").alias(f"_tkey{k}"),
-            *[F.col(f"_t_{c}").alias(f"_t{k}_{c}") for c in columns],
-        )
-        out = out.join(F.broadcast(looked), out["_g"] == looked[f"_g{k}"], "left")
-        same_local = F.col(f"_lkey{k}") == F.col(key)
-        same_tail = F.col(f"_tkey{k}") == F.col(key)
+        far = F.get("_before", F.lit(k) - F.col("_rn"))
         for c in columns:
-            near = F.when(same_local, F.col(f"_l{k}_{c}")).otherwise(F.lit(default))
-            far = F.when(same_tail, F.col(f"_t{k}_{c}")).otherwise(F.lit(default))
-            new[name.format(col=c, k=k)] = F.when(F.col("_rn") > k, near).otherwise(far)
-    return out.withColumns(new).select(*df.columns, *new.keys())
-
-
-def largest_key_share(df: DataFrame, key: str) -> float:
-    """The share of rows held by the most frequent value of ``key`` (one grouped aggregate)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
-    return (row[0] or 0) / row[1] if row[1] else 0.0
-
-
-def holds_hot_key(df: DataFrame, key: str) -> bool:
-    """True when one value of ``key`` holds more rows than a task's fair share
-    (all rows divided by the session's task slots), so a window partitioned by
-    ``key`` would leave one task with more than its share of the work."""
-    slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return largest_key_share(df, key) > 1.0 / slots
+            new[name.format(col=c, k=k)] = (
+                F.when(F.col("_rn") > k, F.col(f"_near{k}")[c]).when(far.isNotNull(), far["_v"][c]).otherwise(F.lit(default))
+            )
+    return joined.withColumns(new).select(*df.columns, *new.keys())

@@ -95,9 +95,3 @@ def minmax_by_group(
             scaled = F.coalesce(scaled, F.lit(float(fill)))
         new[c] = scaled
     return joined.withColumns(new).select(*df.columns)
-
-
-def rows_at_group_max(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Rows whose ``col`` equals the maximum of ``col`` in their group."""
-    top = df.groupBy(*keys).agg(F.max(col).alias("_group_max"))
-    return df.join(top, keys).where(F.col(col) == F.col("_group_max")).drop("_group_max")

@@ -4,16 +4,15 @@ version with names, and the feature table with second-place labels and lags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.scalars import NULL_TOKEN, flag, flag_label, join_names, parse_date, round_half_up
 from podium.operators.cleaning import fill_constants, first_by_key, impute_group_mean
-from podium.operators.ordering import holds_hot_key, sequence_lags
-from podium.operators.windows import previous_rows
+from podium.operators.ordering import sequence_lags
 from podium.sources.feed import RaceFeed
 from podium.sources.results import TYPED_RESULTS_SQL, typed_results
-from podium.sources.zones import table_path, write_table
+from podium.sources.zones import stored, table_path, write_table
 
 # Fill rules of the cleaned table: places without a value sort last (999),
 # measures without a value count as 0.
@@ -85,19 +84,13 @@ def driver_results_joined(
     A result is kept only when its race and both standings rows exist. The
     joins on (raceId, driverId) come first so they share one partitioning.
     """
-    dstand = first_by_key(
-        driver_standings.dropDuplicates(["driverStandingsId"]), ["raceId", "driverId"], "driverStandingsId"
-    ).select(
+    dstand = first_by_key(driver_standings, ["raceId", "driverId"], "driverStandingsId").select(
         "raceId", "driverId",
         F.col("position").alias("driverStPosition"),
         F.col("points").alias("driverSeasonPoints"),
         F.col("wins").alias("driverSeasonWins"),
     )
-    cstand = first_by_key(
-        constructor_standings.dropDuplicates(["constructorStandingsId"]),
-        ["raceId", "constructorId"],
-        "constructorStandingsId",
-    ).select(
+    cstand = first_by_key(constructor_standings, ["raceId", "constructorId"], "constructorStandingsId").select(
         "raceId", "constructorId",
         F.col("position").alias("constStPosition"),
         F.col("points").alias("constSeasonPoints"),
@@ -151,28 +144,19 @@ def driver_results_info(clean: DataFrame, races: DataFrame, drivers: DataFrame,
     )
 
 
-def driver_features(clean: DataFrame, hot_driver: bool = False) -> DataFrame:
+def driver_features(clean: DataFrame) -> DataFrame:
     """Clean results plus the second-place label, its text and the previous three finishes.
 
-    The lags are a window partitioned by driver. When one driver holds more
-    than a task's share of the rows (``hot_driver``), they use range
-    partitions over the career order instead (``sequence_lags``), which split
-    that driver's rows over many tasks at the cost of an extra pass.
-    An earlier row that does not exist reads as unplaced (999), which is never
-    a second place, so the second-place flags follow from the lagged finishes.
+    ``clean`` is read twice. An earlier row that does not exist reads as
+    unplaced (999), which is never a second place, so the second-place flags
+    follow from the lagged finishes.
     """
     labelled = clean.withColumns({
         "drivSecPos": flag(F.col("finishPosition") == 2),
     }).withColumn("drivSecPosCat", flag_label("drivSecPos"))
-    if hot_driver:
-        lagged = sequence_lags(
-            labelled, "driverId", CAREER_ORDER, ["finishPosition"], n=3, name="{col}RM{k}", default=UNPLACED,
-        )
-    else:
-        lagged = previous_rows(
-            labelled, {"finishPosition": "finishPosition"}, ["driverId"], CAREER_ORDER, n=3,
-            name="{col}RM{k}", default=UNPLACED,
-        )
+    # A race without a date comes first in a career.
+    year = F.coalesce(F.year("raceDate"), F.lit(-1))
+    lagged = sequence_lags(labelled, "driverId", year, CAREER_ORDER, ["finishPosition"], n=3, default=UNPLACED)
     return lagged.withColumns({
         f"drivSecPosRM{k}": flag(F.col(f"finishPositionRM{k}") == 2) for k in (1, 2, 3)
     })
@@ -180,14 +164,10 @@ def driver_features(clean: DataFrame, hot_driver: bool = False) -> DataFrame:
 
 def zero_point_results(features: DataFrame) -> DataFrame:
     """Rows that scored no points, beside their race's most laps and mean race time."""
-    per_race = features.groupBy("raceId").agg(
-        F.max("raceLaps").alias("max_raceLaps"), F.avg("raceDuration").alias("avg_raceDur")
-    )
-    return (
-        features.where(F.col("driverRacePoints") == 0)
-        .join(per_race, "raceId", "left")
-        .select(*features.columns, "max_raceLaps", "avg_raceDur")
-    )
+    race = Window.partitionBy("raceId")
+    return features.withColumns({
+        "max_raceLaps": F.max("raceLaps").over(race), "avg_raceDur": F.avg("raceDuration").over(race),
+    }).where(F.col("driverRacePoints") == 0)
 
 
 # Jobs over a raw feed root -------------------------------------------------
@@ -211,9 +191,8 @@ def info_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_of(spark: SparkSession, root: str) -> DataFrame:
-    """Driver features; the hot-driver check reads one column of the raw results."""
-    hot = holds_hot_key(RaceFeed(spark, root).results().select("driverId"), "driverId")
-    return driver_features(clean_of(spark, root), hot_driver=hot)
+    """Driver features, from the clean results stored once."""
+    return driver_features(stored(clean_of(spark, root), "driver-results-clean"))
 
 
 def run_driver_results_joined(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

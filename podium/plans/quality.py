@@ -141,7 +141,7 @@ def driver_standings_check(current: DataFrame, races: DataFrame, standings: Data
         {"expected_points": F.col("_pts"), "expected_wins": F.col("_win").cast("bigint")},
     ).select("raceId", "driverId", "expected_points", "expected_wins")
     published = first_by_key(
-        standings.dropDuplicates(["driverStandingsId"]), ["raceId", "driverId"], "driverStandingsId"
+        standings, ["raceId", "driverId"], "driverStandingsId"
     ).select("raceId", "driverId", F.col("points").alias("published_points"), F.col("wins").alias("published_wins"))
     found = compare_published(
         published, expected, ["raceId", "driverId"],
@@ -168,7 +168,7 @@ def constructor_standings_check(
         {"expected_points": F.col("_pts"), "expected_wins": F.col("_wins").cast("bigint")},
     ).select("raceId", "constructorId", "expected_points", "expected_wins")
     published = first_by_key(
-        standings.dropDuplicates(["constructorStandingsId"]), ["raceId", "constructorId"], "constructorStandingsId"
+        standings, ["raceId", "constructorId"], "constructorStandingsId"
     ).select("raceId", "constructorId", F.col("points").alias("published_points"),
              F.col("wins").alias("published_wins"))
     found = compare_published(

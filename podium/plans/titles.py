@@ -32,7 +32,7 @@ from podium.operators.windows import minmax_by_group
 from podium.plans import teams
 from podium.sources.archive import save_run
 from podium.sources.jdbc import EMBEDDED_URL, publish
-from podium.sources.zones import output_root, persist_for_reuse
+from podium.sources.zones import output_root, stored
 
 LABEL = "champion"
 KEY = ["year", "constructorId"]
@@ -91,7 +91,7 @@ def championship_inference(features: DataFrame, seed: int = SEED, folds: int = 5
     ROC AUC is estimated by k-fold cross-validation on reproducible hashed
     folds; the final model, fitted on all rows, scores every row.
     """
-    data = persist_for_reuse(_labelled(season_scaled(features, INFERENCE_FEATURES, "zero"), INFERENCE_FEATURES))
+    data = stored(_labelled(season_scaled(features, INFERENCE_FEATURES, "zero"), INFERENCE_FEATURES))
     pipeline = logistic(INFERENCE_FEATURES, LABEL)
     folded = keyed_folds(data, KEY, seed, folds)
 
@@ -124,7 +124,7 @@ def championship_inference(features: DataFrame, seed: int = SEED, folds: int = 5
 def championship_prediction(features: DataFrame) -> FittedRun:
     """Logistic model on eight season-scaled features, trained to 2010, scoring 2011-2017."""
     scaled = _labelled(season_scaled(features, PREDICTION_FEATURES, "null"), PREDICTION_FEATURES)
-    data = persist_for_reuse(scaled.where(F.col("year").between(FIRST_SEASON, TEST_END)))
+    data = stored(scaled.where(F.col("year").between(FIRST_SEASON, TEST_END)))
     train = data.where(F.col("year") <= TRAIN_END)
     test = data.where(F.col("year").between(TEST_START, TEST_END))
     model = logistic(PREDICTION_FEATURES, LABEL).fit(train)
@@ -166,19 +166,6 @@ def _selection_pipeline(model: str, c: float, train: DataFrame, n: int) -> Pipel
     return Pipeline(stages=[scaler, *lr.getStages()])
 
 
-class _ConstantModel:
-    """Predicts one class for every row (used when a training part holds a single class)."""
-
-    def __init__(self, label):
-        self.label = label
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            "prediction": F.lit(float(self.label)),
-            "probability": F.lit(None).cast("double"),
-        })
-
-
 @dataclass
 class Selection:
     table: DataFrame
@@ -195,29 +182,27 @@ def championship_model_selection(
     regularisation is 1 / (C * n) for the n training rows of each fit.
     """
     data = _selection_frame(features)
-    train = persist_for_reuse(contiguous_folds(data.where(F.col("year").between(FIRST_SEASON, TRAIN_END)), KEY, folds))
+    train = stored(contiguous_folds(data.where(F.col("year").between(FIRST_SEASON, TRAIN_END)), KEY, folds))
     test = data.where(F.col("year").between(TEST_START, TEST_END))
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train = sum(sizes.values())
+    schema = "model string, C double, cv_accuracy double, selected boolean, test_accuracy double"
+    if len(sizes) < 2:
+        # Nothing to train on while a fold is held out.
+        return Selection(data.sparkSession.createDataFrame([], schema), {}, train)
     models = ["linear_svc", "logistic_l2"]
 
     classes = {}
     for r in train.groupBy("fold", LABEL).agg(F.count(F.lit(1)).alias("n")).collect():
         classes.setdefault(r["fold"], {})[r[LABEL]] = r["n"]
 
-    def only_class(excluded):
-        present = {}
-        for k, counts in classes.items():
-            if k != excluded:
-                for label, n in counts.items():
-                    present[label] = present.get(label, 0) + n
-        return next(iter(present)) if len(present) == 1 else None
+    def one_class(excluded):
+        return len({label for k, counts in classes.items() if k != excluded for label in counts}) == 1
 
     def fit_or_constant(model, c, part, n, excluded=None):
-        # a training part with one class is fitted by the constant rule "predict that class"
-        constant = only_class(excluded)
-        if constant is not None:
-            return _ConstantModel(constant)
+        if one_class(excluded):
+            # A logistic fit of one class predicts it for every row.
+            return logistic(SELECTION_FEATURES, LABEL).fit(part)
         return _selection_pipeline(model, c, part, n).fit(part)
 
     def cv_score(model, c, k):
@@ -244,9 +229,7 @@ def championship_model_selection(
         (m, float(c), cv_acc[(m, c)], c == chosen[m], test_acc[m] if c == chosen[m] else None)
         for m in models for c in grid if (m, c) in cv_acc
     ]
-    table = train.sparkSession.createDataFrame(
-        rows, "model string, C double, cv_accuracy double, selected boolean, test_accuracy double"
-    )
+    table = train.sparkSession.createDataFrame(rows, schema)
     return Selection(table, fitted, train)
 
 
@@ -302,7 +285,7 @@ def lasso_feature_selection(features: DataFrame, reg: float = 0.01) -> DataFrame
     Spark standardises internally, so the penalty applies to coefficients on
     unit-variance features; coefficients are reported on the scaled features.
     """
-    data = persist_for_reuse(_labelled(season_scaled(features, LASSO_FEATURES, "zero"), LASSO_FEATURES))
+    data = stored(_labelled(season_scaled(features, LASSO_FEATURES, "zero"), LASSO_FEATURES))
     model = logistic(LASSO_FEATURES, LABEL, reg=reg, elastic_net=1.0, standardization=True).fit(data)
     coefs = model.stages[-1].coefficients.toArray()
     rows = [(f, float(c), bool(c != 0.0)) for f, c in zip(LASSO_FEATURES, coefs)]
@@ -335,7 +318,7 @@ def run_predictions_db_round_trip(spark: SparkSession, root: str, url: str = EMB
                                   table: str = "title_predictions") -> DataFrame:
     """Replace a database table with the title predictions and read it back in parallel ranges."""
     fitted = championship_prediction(teams.features_of(spark, root))
-    scored = persist_for_reuse(fitted.scored)
+    scored = stored(fitted.scored)
     return publish(scored, url, table, partition_column="year", num_partitions=4)
 
 

@@ -10,7 +10,11 @@ rows and types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Stands for an empty string while a file is read, as the reader makes NULL of both kinds of empty fields.
+_EMPTY = "\x00empty\x00"
 
 _OPTIONS = {
     "header": "true",
@@ -37,15 +41,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV folder with a declared schema; quoted fields may span lines."""
-    return (
+    """Read a header CSV folder with a declared schema; quoted fields may span lines.
+
+    A quoted empty field is an empty string, an unquoted one NULL.
+    """
+    found = (
         spark.read.schema(schema)
         .options(**_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return found.withColumns({c: F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def round_trip(df: DataFrame, path: str) -> DataFrame:

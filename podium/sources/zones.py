@@ -69,28 +69,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return back.select(*df.columns)
 
 
-def persist_for_reuse(df: DataFrame, spread: bool = False) -> DataFrame:
-    """Materialise a frame that iterative work re-reads (model fitting, several metrics).
-
-    The rows are written once as a Parquet table in a fresh folder of the
-    session's checkpoint directory (shared storage on a cluster), which cuts
-    the lineage and survives the loss of an executor, then read back and
-    cached so repeated passes skip the file reads; a lost cached block is
-    re-read from the table, not recomputed.
-
-    ``spread`` redistributes the rows over at least as many partitions as
-    the session has task slots. Adaptive execution sizes partitions by bytes,
-    so a small but CPU-heavy input (a forest of many trees) can land in one
-    partition and leave the other cores idle.
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run in the session's checkpoint directory, which all executors share.
+
+    The folder goes when the session's JVM ends, so that a result can still
+    be read from it after the function that made it has returned.
+    """
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/frames/{name}-{uuid.uuid4().hex}"
+    java_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = java_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(java_path)
+    files.deleteOnExit(java_path)
+    return path
+
+
+def stored(df: DataFrame, name: str = "frame") -> DataFrame:
+    """``df`` computed once, written to shared storage and read back.
+
+    For frames that are read more than once (model fitting, several metrics).
+    Nothing upstream runs twice, and a lost executor costs only the reading
+    of its part.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/frames/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    back = spark.read.schema(df.schema).parquet(path)
-    slots = spark.sparkContext.defaultParallelism
-    if spread and back.rdd.getNumPartitions() < slots:
-        back = back.repartition(slots)
-    return back.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{fresh_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

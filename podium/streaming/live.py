@@ -1,42 +1,26 @@
 """Live standings and pit-stop summaries with Structured Streaming.
 
-Results arrive as files in any order and may restate an earlier result. A
-stateful step keyed by ``resultId`` (``applyInPandasWithState``) keeps the
-current version of each result in the checkpointed state store and emits
-signed deltas: the retraction of the version being replaced and the addition
-of the new one. Exact repeats and versions older than the stored one emit
-nothing, and no row is ever dropped for lateness.
-
-Each micro-batch then folds its deltas into the standings table with
-``foreachBatch``. The table is kept as one folder per micro-batch
-(``version=<batch id>``): batch N reads version N - 1 and writes version N,
-so a batch replayed after a failure rewrites the same folder and nothing is
-counted twice.
+Results arrive as files in any order and may restate an earlier result. Each
+micro-batch compares its results with the stored newest version of each and
+corrects the season totals that change; exact repeats and versions older than
+the stored one change nothing, and no row is dropped for lateness. Versions
+and totals are tables kept by key (``UpdateLog``), to which a batch writes only
+what it changes, and which a batch that runs again leaves as they were.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from podium.functions.scalars import round_half_up
 from podium.sources import schemas
 from podium.sources.feed import RaceFeed
-from podium.sources.results import TYPED_RESULTS_SQL, type_results
+from podium.sources.results import TYPED_RESULTS_SQL, latest_versions, type_results
 from podium.sources.zones import output_root
 
-DELTA_SCHEMA = (
-    "seriesId long, year int, driverId long, constructorId long, starts long, points double, wins long"
-)
-VERSION_STATE_SCHEMA = (
-    "loaded_us long, seriesId long, year int, driverId long, constructorId long, points double, win long"
-)
-
 
 def exact_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
@@ -55,104 +39,73 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(exact_glob(path))
 
 
-def version_resolver():
-    """The per-result state function, built in a closure so it is shipped to
-    executors by value and needs nothing but pandas there."""
-
-    def resolve(key, batches, state):
-        # Keep the newest version of one result; emit the change it makes to the totals.
-        frame = pd.concat(list(batches), ignore_index=True)
-        newest = frame.loc[frame["loaded_us"].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and int(newest["loaded_us"]) <= int(old[0]):
-            return
-        rows = []
-        if old is not None and old[1] is not None and not pd.isna(old[1]):
-            rows.append((old[1], old[2], old[3], old[4], -1, -float(old[5]), -int(old[6])))
-        series = newest["seriesId"]
-        known = series is not None and not pd.isna(series)
-        points = 0.0 if pd.isna(newest["points"]) else float(newest["points"])
-        win = 1 if newest["position"] == 1 else 0
-        if known:
-            rows.append((int(series), int(newest["year"]), int(newest["driverId"]),
-                         int(newest["constructorId"]), 1, points, win))
-        state.update((
-            int(newest["loaded_us"]), int(series) if known else None, int(newest["year"]) if known else None,
-            int(newest["driverId"]), int(newest["constructorId"]), points, win,
-        ))
-        if rows:
-            yield pd.DataFrame(
-                rows, columns=["seriesId", "year", "driverId", "constructorId", "starts", "points", "wins"]
-            )
-
-    return resolve
-
-
-def result_deltas(results_stream: DataFrame, races: DataFrame) -> DataFrame:
-    """Signed per-result changes to season totals as versions of results stream in."""
-    typed = type_results(results_stream).select(
-        "resultId", "raceId", "driverId", "constructorId", "points",
-        F.when(F.col("position") == 1, F.lit(1)).otherwise(F.lit(0)).alias("position"),
-        F.unix_micros("loaded_at").alias("loaded_us"),
-    )
-    with_race = typed.join(races.select("raceId", "seriesId", "year"), "raceId", "left")
-    return with_race.groupBy("resultId").applyInPandasWithState(
-        version_resolver(), DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+class UpdateLog:
+    """A Parquet table kept by key: each micro-batch writes a folder with the new rows of the keys it changes.
 
+    A key's row is the one of the latest batch. A batch that runs again after
+    a failure reads the batches before it and replaces its own folder, so it
+    leaves the same table. The folder ``<base>/batch=<n>`` is complete once
+    Spark's writer has committed it; others are not read.
+    """
 
-class VersionedTable:
-    """A Parquet table stored as one folder per micro-batch: ``<base>/version=<n>``."""
-
-    def __init__(self, base: str, schema: str):
-        self.base = base.rstrip("/")
-        self.schema = schema
-
-    def path(self, version: int) -> str:
-        return f"{self.base}/version={version}"
-
-    def read(self, spark: SparkSession, version: int) -> DataFrame:
-        if version < 0:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest committed version, or an empty table when none exists."""
-        try:
-            row = spark.read.parquet(self.base).agg(F.max("version")).first()
-        except AnalysisException:
-            row = None
-        if row is None or row[0] is None:
-            return spark.createDataFrame([], self.schema)
-        return self.read(spark, int(row[0]))
-
-
-def add_deltas(table: VersionedTable, keys: list[str], sums: dict[str, str], alive: str):
-    """A foreachBatch function folding signed deltas into the versioned totals table."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = table.read(spark, batch_id - 1)
-        delta = batch.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()])
-        merged = (
-            prev.unionByName(delta)
-            .groupBy(*keys).agg(*[F.sum(dst).alias(dst) for dst in sums])
-            .where(F.col(alive) > 0)
-        )
-        table.write(merged.select(*[c.split()[0] for c in table.schema.split(", ")]), batch_id)
-    return fold
+    def __init__(self, spark: SparkSession, base: str, keys: list[str], schema: str):
+        self.spark, self.base, self.keys, self.schema = spark, base.rstrip("/"), keys, schema
+
+    def batches(self) -> list[int]:
+        """The numbers of the committed batches, from the folders alone."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/batch=*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+    def before(self, batch: int | None = None) -> DataFrame:
+        """The current rows, or those that held before ``batch`` ran."""
+        known = [b for b in self.batches() if batch is None or b < batch]
+        if not known:
+            return self.spark.createDataFrame([], self.schema)
+        columns = [c.split()[0] for c in self.schema.split(", ")]
+        rows = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.base).parquet(*[f"{self.base}/batch={b}" for b in known])
+        values = [c for c in columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(*[F.max_by(F.struct(*values), "batch").alias("_r")])
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_r.{c}") for c in columns])
 
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows.select(*[c.split()[0] for c in self.schema.split(", ")]).write.mode("overwrite").parquet(f"{self.base}/batch={batch}")
 
-def replace_by_key(table: VersionedTable, keys: list[str]):
-    """A foreachBatch function replacing the rows of updated keys in the versioned table."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = table.read(spark, batch_id - 1)
-        kept = prev.join(batch.select(*keys), keys, "left_anti")
-        table.write(kept.unionByName(batch.select(*prev.columns)), batch_id)
-    return upsert
+
+VERSIONS = "resultId long, loaded_us long, seriesId long, year int, driverId long, constructorId long, points double, win int"
+
+
+def fold_results(versions: UpdateLog, totals: UpdateLog, races: DataFrame):
+    """A foreachBatch function that keeps each result's newest version and the season totals.
+
+    Of a batch, the newest version of each result counts if it is newer than
+    the stored one. Its points are added to its season, those of the version
+    it replaces taken away, and only the totals touched by this are written.
+    """
+    sums = [c.split()[0] for c in totals.schema.split(", ") if c.split()[0] not in totals.keys]
+
+    def fold(batch: DataFrame, number: int) -> None:
+        typed = type_results(batch).select(
+            "resultId", "raceId", "driverId", "constructorId", F.unix_micros("loaded_at").alias("loaded_us"),
+            F.coalesce("points", F.lit(0.0)).alias("points"), F.when(F.col("position") == 1, 1).otherwise(0).alias("win"),
+        )
+        newest = latest_versions(typed, version="loaded_us").join(races.select("raceId", "seriesId", "year"), "raceId", "left")
+        stored_before = versions.before(number)
+        known = stored_before.select("resultId", F.col("loaded_us").alias("_known"))
+        versions.write(newest.join(known, "resultId", "left").where("_known is null or loaded_us > _known"), number)
+        fresh = batch.sparkSession.read.schema(versions.schema).parquet(f"{versions.base}/batch={number}")
+        replaced = stored_before.join(fresh.select("resultId"), "resultId", "left_semi")
+
+        def counted(rows: DataFrame, sign: int) -> DataFrame:
+            # A result of an unknown race counts for no season.
+            values = [F.lit(sign).cast("long"), sign * F.col("points"), (sign * F.col("win")).cast("long")]
+            return rows.where("seriesId is not null").select(*totals.keys, *[v.alias(c) for v, c in zip(values, sums)])
+
+        change = counted(fresh, 1).unionByName(counted(replaced, -1))
+        touched = totals.before(number).join(change.select(*totals.keys).distinct(), totals.keys, "left_semi")
+        totals.write(touched.unionByName(change).groupBy(*totals.keys).agg(*[F.sum(c).alias(c) for c in sums]), number)
+
+    return fold
 
 
 def _location(spark: SparkSession, out: str | None, name: str, source: str) -> str:
@@ -160,21 +113,21 @@ def _location(spark: SparkSession, out: str | None, name: str, source: str) -> s
     return f"{output_root(spark, out)}/live/{name}/{tag}"
 
 
-def _run(query_builder, table: VersionedTable, checkpoint: str, spark: SparkSession, timeout: float | None):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout)
-    if query.isActive:
+def _run(stream: DataFrame, mode: str, each_batch, checkpoint: str, timeout: float | None) -> None:
+    """Process all files now present; raise TimeoutError if that takes more than ``timeout`` seconds."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
+    if not query.awaitTermination(timeout) and timeout is not None:
         query.stop()
-    return table.latest(spark)
+        raise TimeoutError(f"the stream was not done after {timeout} s; a rerun goes on from its checkpoint")
 
 
+# Per entity: the key of its totals, their columns, and the count that is 0 once no result is left.
 STANDINGS = {
     "driver": (["seriesId", "year", "driverId"],
-               "seriesId long, year int, driverId long, starts long, points double, wins long",
-               {"starts": "starts", "points": "points", "wins": "wins"}, "starts"),
+               "seriesId long, year int, driverId long, starts long, points double, wins long", "starts"),
     "constructor": (["seriesId", "year", "constructorId"],
-                    "seriesId long, year int, constructorId long, entries long, points double, wins long",
-                    {"entries": "starts", "points": "points", "wins": "wins"}, "entries"),
+                    "seriesId long, year int, constructorId long, entries long, points double, wins long", "entries"),
 }
 
 
@@ -184,14 +137,16 @@ def live_standings(
 ) -> DataFrame:
     """Run the standings stream over all files now present and return the current table.
 
-    ``location`` holds the checkpoint and the versioned table; rerunning with
-    the same location resumes from the checkpoint and only reads new files.
+    ``location`` holds the checkpoint, the newest version of each result and
+    the totals; rerunning with the same location resumes from the checkpoint
+    and only reads new files.
     """
-    keys, schema, sums, alive = STANDINGS[entity]
-    table = VersionedTable(f"{location}/table", schema)
-    deltas = result_deltas(read_stream(spark, results_path, schemas.RESULTS, files_per_trigger), races)
-    writer = deltas.writeStream.outputMode("append").foreachBatch(add_deltas(table, keys, sums, alive))
-    return _run(writer, table, f"{location}/checkpoint", spark, timeout)
+    keys, schema, alive = STANDINGS[entity]
+    versions = UpdateLog(spark, f"{location}/versions", ["resultId"], VERSIONS)
+    totals = UpdateLog(spark, f"{location}/table", keys, schema)
+    stream = read_stream(spark, results_path, schemas.RESULTS, files_per_trigger)
+    _run(stream, "append", fold_results(versions, totals, races), f"{location}/checkpoint", timeout)
+    return totals.before().where(F.col(alive) > 0)
 
 
 PIT_SUMMARY_SCHEMA = (
@@ -209,7 +164,7 @@ def live_pit_stop_summary(
     key (no watermark, so a repeat is recognised however late); a streaming
     aggregate in update mode emits the changed (race, driver) totals each batch.
     """
-    table = VersionedTable(f"{location}/table", PIT_SUMMARY_SCHEMA)
+    table = UpdateLog(spark, f"{location}/table", ["raceId", "driverId"], PIT_SUMMARY_SCHEMA)
     stops = read_stream(spark, stops_path, schemas.PIT_STOPS, files_per_trigger)
     totals = (
         stops.dropDuplicates(["raceId", "driverId", "stop"])
@@ -223,8 +178,8 @@ def live_pit_stop_summary(
             "countPitstops", "firstPitstopLap",
         )
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(replace_by_key(table, ["raceId", "driverId"]))
-    return _run(writer, table, f"{location}/checkpoint", spark, timeout)
+    _run(totals, "update", table.write, f"{location}/checkpoint", timeout)
+    return table.before()
 
 
 # Jobs over a raw feed root -------------------------------------------------------

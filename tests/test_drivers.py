@@ -1,7 +1,9 @@
 """Driver tables against their DuckDB reference queries."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from podium.operators.windows import previous_rows
 from podium.plans import drivers
 from tests.conftest import assert_matches_sql, data_dir
 
@@ -28,13 +30,18 @@ def test_features(spark, scale, out_dir):
     assert_matches_sql(drivers.run_zero_point_results(spark, root), root, drivers.ZERO_POINT_RESULTS_SQL)
 
 
-def test_features_same_with_range_partitioned_lags(spark):
-    from pyspark.sql import functions as F
-
+def test_features_of_a_driver_with_a_third_of_all_rows(spark):
+    """The yearly lags equal plain lags over each career, however long it is."""
     clean = drivers.clean_of(spark, data_dir("odd"))
-    plain = drivers.driver_features(clean)
-    ranged = drivers.driver_features(clean, hot_driver=True)
-    cols = ["resultId", *[f"finishPositionRM{k}" for k in (1, 2, 3)], *[f"drivSecPosRM{k}" for k in (1, 2, 3)]]
-    assert plain.select(*cols).exceptAll(ranged.select(*cols)).count() == 0
-    assert ranged.count() == plain.count()
-    assert ranged.where(F.col("finishPositionRM1").isNull()).count() == 0
+    moved = clean.withColumn("driverId", F.when(F.col("resultId") % 3 == 0, F.lit(1)).otherwise(F.col("driverId")))
+    lags = [f"finishPositionRM{k}" for k in (1, 2, 3)]
+    found = drivers.driver_features(moved).select("resultId", *lags)
+    plain = previous_rows(moved, {"finishPosition": "finishPosition"}, ["driverId"], drivers.CAREER_ORDER, n=3, default=999)
+    assert sorted(found.collect()) == sorted(plain.select("resultId", *lags).collect())
+
+
+def test_jobs_read_the_results_once(spark):
+    root = data_dir("sf0.001")
+    clean = drivers.clean_of(spark, root)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("positionOrder#") > 0 and plan.count("Relation [resultId") == 1

@@ -170,7 +170,7 @@ def test_sequence_lags_split_hot_key(spark):
     # one key holds most rows, so its rows span many ranges, some shorter than the lag depth
     rows = [(0 if rng.random() < 0.7 else rng.randint(1, 9), i, rng.randint(1, 30)) for i in range(600)]
     df = spark.createDataFrame(rows, "k int, t int, v int")
-    got = ordering.sequence_lags(df, "k", ["t"], ["v"], n=3, name="{col}_{k}", default=-1, partitions=37)
+    got = ordering.sequence_lags(df, "k", F.floor(F.col("t") / 7), ["t"], ["v"], n=3, name="{col}_{k}", default=-1)
     assert got.count() == len(rows)
     by_key = {}
     for k, t, v in sorted(rows):
