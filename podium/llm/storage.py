@@ -1,39 +1,14 @@
-"""Tables that a job writes for itself and reads again."""
+"""Reading of the corpus tables, and tables that a job writes for itself and reads again."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.sources.zones import ensure_checkpoint_dir
+from podium.sources.zones import fresh_folder, stored
+
+__all__ = ["fresh_folder", "stored", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` (a file or a folder of files) under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run in the session's checkpoint directory, which all executors share.
-
-    The folder goes when the session's JVM ends, so that a result can still
-    be read from it after the function that made it has returned.
-    """
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
-    java_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = java_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(java_path)
-    files.deleteOnExit(java_path)
-    return path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, written to shared storage and read back.
-
-    Later steps start from the files: nothing upstream runs twice, and a lost
-    executor costs only the reading of its part.
-    """
-    path = f"{fresh_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
