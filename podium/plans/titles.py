@@ -268,7 +268,7 @@ def partial_dependence(model: PipelineModel, train: DataFrame, features: list[st
         values.setdefault(r["feature"], []).append(r["value"])
     base = train.select(*features)
     for f in features:
-        arr = F.array(*[F.lit(v) for v in values.get(f, [])])
+        arr = F.array(*[F.lit(v) for v in values.get(f, [])]).cast("array<double>")
         forced = base.withColumn("value", F.explode(arr)).withColumn(f, F.col("value"))
         scored = model.transform(forced).withColumn("_p", vector_to_array("probability")[1])
         parts.append(scored.groupBy("value").agg(F.avg("_p").alias("mean_prob")).select(

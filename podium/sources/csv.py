@@ -25,14 +25,23 @@ _OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "timeZone": "UTC",
 }
+MAX_ROWS = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df`` (one header line per file)."""
+def write_csv(df: DataFrame, path: str, null: str = "") -> None:
+    """Replace the CSV folder at ``path`` with ``df`` (one header line per file).
+
+    ``null`` is the unquoted field that stands for NULL. Files are kept to a
+    size that one task reads well, as a file with quoted line breaks can't be
+    split.
+    """
     (
         df.write.mode("overwrite")
         .options(**_OPTIONS)
+        .option("nullValue", null)
+        .option("maxRecordsPerFile", MAX_ROWS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")
@@ -40,7 +49,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, null: str = "") -> DataFrame:
     """Read a header CSV folder with a declared schema; quoted fields may span lines.
 
     A quoted empty field is an empty string, an unquoted one NULL.
@@ -48,6 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     found = (
         spark.read.schema(schema)
         .options(**_OPTIONS)
+        .option("nullValue", null)
         .option("emptyValue", _EMPTY)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.functions.scalars import NULL_TOKEN
 from podium.sources import schemas
+from podium.sources.csv import read_csv
 
 # Columns whose values are equal on every copy of a row; deduplicating on them
 # is cheaper than comparing whole rows and gives the same result.
@@ -19,7 +21,8 @@ class RaceFeed:
     """Reader of the raw tables stored under ``root``.
 
     ``layout`` maps a table name to its path; the default is
-    ``{root}/{name}.parquet``, which may be a file or a folder of files.
+    ``{root}/{name}.parquet``, which may be a file or a folder of files. Paths
+    that end in ``.csv`` are read as header CSV in which ``\\N`` is NULL.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet"):
@@ -32,6 +35,8 @@ class RaceFeed:
 
     def table(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema (no inference)."""
+        if self.layout.endswith(".csv"):
+            return read_csv(self.spark, self.path(name), schemas.RAW_TABLES[name], null=NULL_TOKEN)
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.path(name))
 
     def distinct(self, name: str) -> DataFrame:

@@ -19,6 +19,7 @@ from podium.functions.scalars import round_half_up
 from podium.sources import schemas
 from podium.sources.feed import RaceFeed
 from podium.sources.results import TYPED_RESULTS_SQL, latest_versions, type_results
+from podium.sources.updates import UpdateLog
 from podium.sources.zones import output_root
 
 
@@ -39,39 +40,6 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(exact_glob(path))
 
 
-class UpdateLog:
-    """A Parquet table kept by key: each micro-batch writes a folder with the new rows of the keys it changes.
-
-    A key's row is the one of the latest batch. A batch that runs again after
-    a failure reads the batches before it and replaces its own folder, so it
-    leaves the same table. The folder ``<base>/batch=<n>`` is complete once
-    Spark's writer has committed it; others are not read.
-    """
-
-    def __init__(self, spark: SparkSession, base: str, keys: list[str], schema: str):
-        self.spark, self.base, self.keys, self.schema = spark, base.rstrip("/"), keys, schema
-
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, from the folders alone."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/batch=*/_SUCCESS")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
-
-    def before(self, batch: int | None = None) -> DataFrame:
-        """The current rows, or those that held before ``batch`` ran."""
-        known = [b for b in self.batches() if batch is None or b < batch]
-        if not known:
-            return self.spark.createDataFrame([], self.schema)
-        columns = [c.split()[0] for c in self.schema.split(", ")]
-        rows = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.base).parquet(*[f"{self.base}/batch={b}" for b in known])
-        values = [c for c in columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(*[F.max_by(F.struct(*values), "batch").alias("_r")])
-        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_r.{c}") for c in columns])
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        rows.select(*[c.split()[0] for c in self.schema.split(", ")]).write.mode("overwrite").parquet(f"{self.base}/batch={batch}")
-
-
 VERSIONS = "resultId long, loaded_us long, seriesId long, year int, driverId long, constructorId long, points double, win int"
 
 
