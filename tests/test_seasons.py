@@ -25,7 +25,7 @@ CASES = {
 def test_reports_match_their_sql(spark, job, scale):
     module, sql = CASES[job]
     root = data_dir(scale)
-    assert_matches_sql(getattr(module, job)(spark, root), root, sql, digits=4)
+    assert_matches_sql(getattr(module, job)(spark, root), root, sql, digits=9)
 
 
 def test_a_title_race_by_hand(spark):
