@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.sources.zones import stored
+
 DEFAULT_BUCKETS = 64
 
 
@@ -72,27 +74,58 @@ def running_totals(
     )
 
 
-def global_row_index(df: DataFrame, order_cols: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def global_row_index(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """Add ``row_index`` (0-based position in ascending order of ``order_cols``) and ``n_rows``.
 
-    The order must be total (the columns a unique key) for the index to be
-    deterministic.
+    Rows are cut into ranges of all order columns, so a value that many rows
+    share in the first is split too. They are stored once, as range bounds come
+    from a sample and must not change between reads. The order must be total
+    (the columns a unique key) for the index to be deterministic.
     """
-    tagged = bucketize(df, order_cols[0], quantile_edges(df, order_cols[0], buckets), "_bucket")
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = stored(df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()), "row-index")
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One row for each range, so the table fits any executor.
     offsets = counts.select(
-        "_bucket",
+        "_part",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"),
         F.sum("_c").over(everything).alias("n_rows"),
     )
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
+    within = Window.partitionBy("_part").orderBy(*order_cols)
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
+        ranged.join(F.broadcast(offsets), "_part")
         .withColumn("row_index", (F.col("_o") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_bucket", "_o")
+        .drop("_part", "_o")
+    )
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group, ``n`` and the quantiles ``q0``, ``q1``... of its non-NULL ``value``, interpolated linearly.
+
+    Equal values are counted together and cut into ranges. The totals of the
+    ranges, a small table, tell in which of them each quantile lies, so no
+    task holds a whole group.
+    """
+    counted = values.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = bucketize(counted, "value", quantile_edges(values, "value", buckets), "_bucket")
+    totals = ranged.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_t"))
+    group = Window.partitionBy(*keys)
+    placed = totals.select(
+        *keys, "_bucket", F.sum("_t").over(group).alias("n"),
+        F.coalesce(F.sum("_t").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"),
     )
+    upto = F.col("_o") + F.sum("_c").over(Window.partitionBy(*keys, "_bucket").orderBy("value"))
+    rows = ranged.join(placed, [*keys, "_bucket"]).withColumn("_upto", upto)
+
+    def at(place: Column) -> Column:
+        """The value at a place, counted from 0, of a group's sorted values."""
+        return F.min(F.when(F.col("_upto") > place, F.col("value")))
+
+    ends = [(F.lit(p) * (F.col("n") - 1)) for p in probs]
+    found = rows.groupBy(*keys, "n").agg(*[x for i, e in enumerate(ends) for x in (at(F.floor(e)).alias(f"_lo{i}"), at(F.ceil(e)).alias(f"_hi{i}"))])
+    between = lambda i, e: F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (e - F.floor(e))
+    return found.select(*keys, "n", *[between(i, e).alias(f"q{i}") for i, e in enumerate(ends)])
 
 
 def contiguous_folds(df: DataFrame, order_cols: list[str], k: int = 5, name: str = "fold") -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.ordering import exact_quantiles
+
 
 def _rows(structs) -> DataFrame:
     return F.inline(F.array(*structs))
@@ -130,16 +132,12 @@ def histogram(values: DataFrame, bins: int = 10, keys: list[str] | None = None)
 def box_stats(values: DataFrame, keys: list[str]) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts of ``value`` per group.
 
-    The quartiles use Spark's exact ``percentile``, whose buffer keeps one
-    entry per distinct value of a group.
+    ``values`` is read several times.
     """
     present = values.where(F.col("value").isNotNull())
-    quart = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("value", F.lit(0.25)).alias("q1"),
-        F.percentile("value", F.lit(0.5)).alias("median"),
-        F.percentile("value", F.lit(0.75)).alias("q3"),
-    )
+    quart = exact_quantiles(present, keys, [0.25, 0.5, 0.75]).select(
+        *keys, "n", F.col("q0").alias("_q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    ).withColumnRenamed("_q1", "q1")
     fences = quart.select(
         *keys,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low"),

@@ -21,7 +21,7 @@ from podium.sources.results import (
     type_results,
     typed_results,
 )
-from podium.sources.zones import table_path, write_table
+from podium.sources.zones import stored, table_path, write_table
 
 FIRST_TEAM_TABLE_YEAR = 1958
 FINISHED_STATUS = 1
@@ -62,11 +62,16 @@ def key_orphans(name: str, child: DataFrame, keys: list[str], parent: DataFrame,
 
 
 def orphan_keys_report(feed: RaceFeed) -> DataFrame:
-    current = typed_results(feed.results(), ["raceId", "driverId", "constructorId", "statusId"])
+    """Rows and unknown keys of every reference between the raw tables.
+
+    Tables with several references are deduplicated once, and their keys stored.
+    """
+    current = stored(typed_results(feed.results(), ["raceId", "driverId", "constructorId", "statusId"]), "result-keys")
     races, drivers, teams, status = feed.races(), feed.drivers(), feed.constructors(), feed.finish_status()
-    pits = feed.distinct("pit_stops")
-    dst, cst = feed.distinct("driver_standings"), feed.distinct("constructor_standings")
-    cres = feed.distinct("constructor_results")
+    pits = stored(feed.distinct("pit_stops").select("raceId", "driverId"), "stop-keys")
+    dst = stored(feed.distinct("driver_standings").select("raceId", "driverId"), "driver-keys")
+    cst = stored(feed.distinct("constructor_standings").select("raceId", "constructorId"), "team-keys")
+    cres = stored(feed.distinct("constructor_results").select("raceId", "constructorId"), "team-result-keys")
     refs = [
         ("results.raceId", current, ["raceId"], races, ["raceId"]),
         ("results.driverId", current, ["driverId"], drivers, ["driverId"]),

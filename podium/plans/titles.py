@@ -8,7 +8,7 @@ checkpointed training frame, and every metric is a DataFrame aggregate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators import evaluate
+from podium.operators.fitted import FittedRun, metric_rows
 from podium.operators.models import (
     coefficient_table,
     fit_many,
@@ -27,7 +28,8 @@ from podium.operators.models import (
     reg_for_c,
     score_binary,
 )
-from podium.operators.ordering import contiguous_folds
+from podium.operators.ordering import contiguous_folds, exact_quantiles
+from podium.operators.profile import long_values
 from podium.operators.windows import minmax_by_group
 from podium.plans import teams
 from podium.sources.archive import save_run
@@ -58,23 +60,6 @@ C_GRID = [0.1, 1.0, 10.0, 100.0, 1000.0]
 GRID_POINTS = 100
 
 
-@dataclass
-class FittedRun:
-    """A fitted model with its scored rows and side tables."""
-
-    scored: DataFrame
-    model: PipelineModel
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-
-
-def _metric_rows(one_row: DataFrame, split: str) -> DataFrame:
-    cols = one_row.columns
-    return one_row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("metric"), F.lit(split).alias("split"), F.col(c).cast("double").alias("value"))
-        for c in cols
-    ])))
-
-
 def season_scaled(features: DataFrame, cols: list[str], constant: str) -> DataFrame:
     """Scale ``cols`` to [0, 1] within each year, then read remaining NULLs as 0."""
     return minmax_by_group(features, cols, ["year"], constant=constant, fill=0.0)
@@ -109,8 +94,8 @@ def championship_inference(features: DataFrame, seed: int = SEED, folds: int = 5
         "weighted_precision", "weighted_recall", "weighted_f1"
     )
     cv = spark.createDataFrame([(sum(aucs) / len(aucs) if aucs else None,)], "roc_auc double")
-    metrics = _metric_rows(train, "train").unionByName(_metric_rows(weighted, "train")).unionByName(
-        _metric_rows(cv, "cv")
+    metrics = metric_rows(train, "train").unionByName(metric_rows(weighted, "train")).unionByName(
+        metric_rows(cv, "cv")
     )
     out = scored.select(*KEY, "constructorRef", *INFERENCE_FEATURES, LABEL, "prediction", "prob_1")
     return FittedRun(out, model, {
@@ -136,7 +121,7 @@ def championship_prediction(features: DataFrame) -> FittedRun:
         acc = evaluate.accuracy(scored, LABEL, "prediction")
         w = evaluate.weighted_metrics(scored, LABEL, "prediction").select("weighted_tpr", "weighted_fpr")
         auc = evaluate.roc_auc(scored, LABEL, "prob_1").select(F.col("auc").alias("roc_auc"))
-        return _metric_rows(acc, split).unionByName(_metric_rows(w, split)).unionByName(_metric_rows(auc, split))
+        return metric_rows(acc, split).unionByName(metric_rows(w, split)).unionByName(metric_rows(auc, split))
 
     out = scored_test.select(*KEY, "constructorRef", LABEL, "prediction", "prob_1")
     return FittedRun(out, model, {
@@ -241,16 +226,14 @@ def model_comparison(selection: DataFrame) -> DataFrame:
 def feature_grid(train: DataFrame, features: list[str], points: int = GRID_POINTS) -> DataFrame:
     """Per feature: all distinct training values when fewer than ``points``, otherwise
     ``points`` evenly spaced values from the 5th to the 95th percentile."""
-    stats = train.agg(
-        *[F.countDistinct(c).alias(f"d{i}") for i, c in enumerate(features)],
-        *[F.percentile(c, F.array(F.lit(0.05), F.lit(0.95))).alias(f"p{i}") for i, c in enumerate(features)],
-    ).first()
+    stats = train.agg(*[F.countDistinct(c).alias(f"d{i}") for i, c in enumerate(features)]).first()
+    ends = {r["feature"]: (r["q0"], r["q1"]) for r in exact_quantiles(long_values(train, features), ["feature"], [0.05, 0.95]).collect()}
     rows = []
     for i, c in enumerate(features):
         if stats[f"d{i}"] < points:
             values = [r[0] for r in train.select(c).distinct().collect()]
         else:
-            lo, hi = stats[f"p{i}"]
+            lo, hi = ends[c]
             values = [lo + (hi - lo) * j / (points - 1) for j in range(points)]
         rows += [(c, float(v)) for v in values if v is not None]
     return train.sparkSession.createDataFrame(rows, "feature string, value double")
@@ -303,7 +286,7 @@ def run_championship_inference(spark: SparkSession, root: str, out: str | None =
     """Fit, archive the model with its tables, publish the scored rows and return them."""
     fitted = championship_inference(teams.features_of(spark, root))
     save_run(_archive_root(spark, out), "championship_inference", fitted.model, fitted.tables)
-    return publish(fitted.scored, url, table)
+    return publish(fitted.scored, url, table, partition_column="year")
 
 
 def run_championship_prediction(spark: SparkSession, root: str, out: str | None = None,
@@ -311,7 +294,7 @@ def run_championship_prediction(spark: SparkSession, root: str, out: str | None
     """Fit on seasons to 2010, archive, publish the 2011-2017 predictions and return them."""
     fitted = championship_prediction(teams.features_of(spark, root))
     save_run(_archive_root(spark, out), "championship_prediction", fitted.model, fitted.tables)
-    return publish(fitted.scored, url, table)
+    return publish(fitted.scored, url, table, partition_column="year")
 
 
 def run_predictions_db_round_trip(spark: SparkSession, root: str, url: str = EMBEDDED_URL,
