@@ -60,6 +60,11 @@ C_GRID = [0.1, 1.0, 10.0, 100.0, 1000.0]
 GRID_POINTS = 100
 
 
+def _training_frame(df: DataFrame) -> DataFrame:
+    """``df`` stored in files of a useful size: dozens of fits read it, and each tiny part costs a task in every pass."""
+    return stored(df.hint("rebalance"), "team-seasons")
+
+
 def season_scaled(features: DataFrame, cols: list[str], constant: str) -> DataFrame:
     """Scale ``cols`` to [0, 1] within each year, then read remaining NULLs as 0."""
     return minmax_by_group(features, cols, ["year"], constant=constant, fill=0.0)
@@ -76,7 +81,7 @@ def championship_inference(features: DataFrame, seed: int = SEED, folds: int = 5
     ROC AUC is estimated by k-fold cross-validation on reproducible hashed
     folds; the final model, fitted on all rows, scores every row.
     """
-    data = stored(_labelled(season_scaled(features, INFERENCE_FEATURES, "zero"), INFERENCE_FEATURES))
+    data = _training_frame(_labelled(season_scaled(features, INFERENCE_FEATURES, "zero"), INFERENCE_FEATURES))
     pipeline = logistic(INFERENCE_FEATURES, LABEL)
     folded = keyed_folds(data, KEY, seed, folds)
 
@@ -109,7 +114,7 @@ def championship_inference(features: DataFrame, seed: int = SEED, folds: int = 5
 def championship_prediction(features: DataFrame) -> FittedRun:
     """Logistic model on eight season-scaled features, trained to 2010, scoring 2011-2017."""
     scaled = _labelled(season_scaled(features, PREDICTION_FEATURES, "null"), PREDICTION_FEATURES)
-    data = stored(scaled.where(F.col("year").between(FIRST_SEASON, TEST_END)))
+    data = _training_frame(scaled.where(F.col("year").between(FIRST_SEASON, TEST_END)))
     train = data.where(F.col("year") <= TRAIN_END)
     test = data.where(F.col("year").between(TEST_START, TEST_END))
     model = logistic(PREDICTION_FEATURES, LABEL).fit(train)
@@ -167,7 +172,7 @@ def championship_model_selection(
     regularisation is 1 / (C * n) for the n training rows of each fit.
     """
     data = _selection_frame(features)
-    train = stored(contiguous_folds(data.where(F.col("year").between(FIRST_SEASON, TRAIN_END)), KEY, folds))
+    train = _training_frame(contiguous_folds(data.where(F.col("year").between(FIRST_SEASON, TRAIN_END)), KEY, folds))
     test = data.where(F.col("year").between(TEST_START, TEST_END))
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train = sum(sizes.values())
@@ -268,7 +273,7 @@ def lasso_feature_selection(features: DataFrame, reg: float = 0.01) -> DataFrame
     Spark standardises internally, so the penalty applies to coefficients on
     unit-variance features; coefficients are reported on the scaled features.
     """
-    data = stored(_labelled(season_scaled(features, LASSO_FEATURES, "zero"), LASSO_FEATURES))
+    data = _training_frame(_labelled(season_scaled(features, LASSO_FEATURES, "zero"), LASSO_FEATURES))
     model = logistic(LASSO_FEATURES, LABEL, reg=reg, elastic_net=1.0, standardization=True).fit(data)
     coefs = model.stages[-1].coefficients.toArray()
     rows = [(f, float(c), bool(c != 0.0)) for f, c in zip(LASSO_FEATURES, coefs)]
@@ -301,7 +306,7 @@ def run_predictions_db_round_trip(spark: SparkSession, root: str, url: str = EMB
                                   table: str = "title_predictions") -> DataFrame:
     """Replace a database table with the title predictions and read it back in parallel ranges."""
     fitted = championship_prediction(teams.features_of(spark, root))
-    scored = stored(fitted.scored)
+    scored = _training_frame(fitted.scored)
     return publish(scored, url, table, partition_column="year", num_partitions=4)
 
 
