@@ -14,7 +14,7 @@ from tests.llm.helpers import parquet
 
 def test_blocks_of_broken_pages():
     page = '<p>a&amp;b &lt;i&gt; <b>c<br>d<p>e\n f&nbsp;<!-- x --><script>var t="</p>"</script>g<li>h<li>i</ul><img alt="x>y">j < k <style>'
-    assert [b.text for b in leaf_blocks(page)] == ["a&b <i> c d", "e f g", "h", "ij < k"] or [b.text for b in leaf_blocks(page)] == ["a&b <i> c d", "e f g", "h", "i", "j < k"]
+    assert [b.text for b in leaf_blocks(page)] == ["a&b <i> c d", "e f g", "h", "i", "j < k"]
     assert leaf_blocks(None) == leaf_blocks("") == leaf_blocks("<p> </p>") == []
     assert leaf_blocks('<div class="Side-bar" id=x><p>t')[0].path == ("div.side.bar.x", "p")
 
