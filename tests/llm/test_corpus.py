@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from podium.llm import simhash
 from podium.llm.components import connected_components
 from podium.llm.decontaminate import MASKS, contaminated, without_benchmark
 from podium.llm.language import fit_dictionaries, held_out, identify_language, in_known_language
 from podium.llm.sharding import RECORD_OVERHEAD, balanced_shards
-from podium.llm.simhash import near_duplicates, one_of_each, text_fingerprint
+from podium.llm.simhash import candidates, near_duplicates, one_of_each, text_fingerprint
 from podium.llm.topk import quantized, top_k
 from tests.conftest import data_dir
 from tests.llm.helpers import docs, parquet, rows
@@ -65,6 +66,22 @@ def test_components_by_all_pairs(spark):
     assert dict(zip(ids, found.component_id)) == group
 
 
+@pytest.mark.parametrize("distance, shared", [(1, 100), (2, 100), (2, 3), (3, 3)])
+def test_tables_find_every_close_pair_and_more(spark, monkeypatch, distance, shared):
+    """Fingerprints around a few centres, so that many share a segment; with a small limit, shared values are split."""
+    monkeypatch.setattr(simhash, "SHARED", shared)
+    draw = random.Random(distance)
+    centres = [draw.getrandbits(64) for _ in range(4)] + [0]
+    prints = sorted({c ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(4))) for c in centres for _ in range(40)})
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    table = spark.createDataFrame(list(zip(signed, range(len(prints)))), "fingerprint long, first long")
+    found = {tuple(sorted(r)) for r in candidates(table, distance).select("first", "other_first").collect()}
+    close = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= distance}
+    assert {(j, i) for i, j in close} <= found
+    # The complete distance has something to reject.
+    assert any((prints[i] ^ prints[j]).bit_count() > distance for i, j in found)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     draw = random.Random(2)
     chain = list(range(100, 160))
@@ -83,8 +100,6 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == some.columns
     assert [r[0] for r in rows(kept.select("doc_id"))] == [0, 2, 4, None]
     assert one_of_each(docs(spark, [])).count() == 0
-    with pytest.raises(ValueError):
-        near_duplicates(some, distance=3)
 
 
 # Language
