@@ -23,7 +23,7 @@ from podium.llm.storage import table
 MASKS = ("11111", "111011", "11001011")
 # An overlap has this many words, or the whole item if that is shorter.
 OVERLAP_WORDS = 16
-# Items with fewer words say too little to tell a copy from chance.
+# With fewer words, one that is replaced leaves too little; such items are found as they are.
 MIN_ITEM_WORDS = 8
 # The part of the words in an overlap that must be the same.
 MIN_SAME = 0.8
@@ -41,15 +41,19 @@ class SeedIndex:
         import numpy as np
 
         split = [(key, _words(text.lower())) for key, text in items]
-        split = [(key, words) for key, words in split if len(words) >= MIN_ITEM_WORDS]
+        split = [(key, words) for key, words in split if words]
         self.keys = [key for key, _ in split]
         # Words that no item has are 0 and match nothing.
         self.numbers: dict[str, int] = {}
         self.items = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64) for _, words in split]
         self.seeds = []
-        for mask in MASKS:
+        short = sorted({len(words) for words in self.items if len(words) < MIN_ITEM_WORDS})
+        for mask in [*MASKS, *("1" * n for n in short)]:
             hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for i, words in enumerate(self.items):
+                # A short item is one seed, and other masks are for longer ones.
+                if (len(words) < MIN_ITEM_WORDS and len(words) != len(mask)) or (len(words) >= MIN_ITEM_WORDS and mask not in MASKS):
+                    continue
                 at = np.arange(len(words) - len(mask) + 1)
                 hashes.append(self._hash(words, at, mask)), owners.append(np.full(len(at), i)), places.append(at)
             hashes, owners, places = map(np.concatenate, (hashes, owners, places))
@@ -77,8 +81,9 @@ class SeedIndex:
         if last - first < length:
             return None
         same = own[first:last] == words[first + shift : last + shift]
+        least = MIN_SAME if len(own) >= MIN_ITEM_WORDS else 1
         sums = np.concatenate([[0], np.cumsum(same)])
-        good = np.flatnonzero(sums[length:] - sums[:-length] >= MIN_SAME * length)
+        good = np.flatnonzero(sums[length:] - sums[:-length] >= least * length)
         if not len(good):
             return None
         begin, end = int(good[0]), int(good[-1]) + length
@@ -118,7 +123,7 @@ def benchmark_matches(benchmark: DataFrame, text: str = "text") -> list:
     Most benchmarks are one block. Each column is an array of structs:
     ``item_id``; ``first_word`` and ``n_words``, the overlap's place in the
     text, counted in words from 0; ``same``, the part of its words that are the
-    same. A null text and a null or too short item match nothing.
+    same. A null text and an item without words match nothing.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
@@ -148,8 +153,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item whose words it repeats: ``doc_id`` and the match.
 
     An overlap has OVERLAP_WORDS words in a row, or the whole item if that is
-    shorter, of which at least MIN_SAME are the same; case, marks and white
-    space don't matter. Of several overlaps with one item the longest is
+    shorter, of which at least MIN_SAME are the same, or all if the item has
+    fewer than MIN_ITEM_WORDS; case, marks and white space don't matter. Of several overlaps with one item the longest is
     given. Documents without a match have no row. Rows that repeat or have null
     ids are searched each on their own; other columns are ignored; an empty
     table on either side gives no rows.

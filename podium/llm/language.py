@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from podium.llm.storage import table
 
-# Up to this many documents of a language give up to so many characters each to its dictionary.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 300, 2000
-DICTIONARY_BYTES = 200_000
 LEVEL = 5
 # A text is compressed in pieces of this many bytes, as a longer one would serve as its own dictionary.
 PIECE_BYTES = 4096
@@ -35,26 +32,28 @@ def letters_only(text: str) -> bytes:
     return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
-def fit_dictionaries(labelled: DataFrame) -> list[tuple[str, bytes]]:
+def fit_dictionaries(labelled: DataFrame, documents: int = 150, longest: int = 3000) -> list[tuple[str, bytes]]:
     """The languages in ``lang``, commonest first, each with the text of its dictionary.
 
-    The sample is the documents of each language whose ids hash lowest, so it
-    doesn't depend on how the table is stored. Rows without a language or text
-    are left out. Texts of any language's dictionary are at most
-    DICTIONARY_BYTES long, so all of them fit the driver.
+    A dictionary is made of whole texts: those of up to ``documents`` documents
+    of the language with at most ``longest`` characters each. So all
+    dictionaries fit the driver. Of more documents, those whose ids hash lowest
+    are taken, which doesn't depend on how the table is stored. Rows without a
+    language or text are left out, and a language that only longer texts have
+    gets no dictionary.
     """
-    known = labelled.where("lang is not null and text is not null")
+    known = labelled.where(F.col("lang").isNotNull() & F.char_length("text").between(1, longest))
     ranked = known.select("doc_id", "lang").withColumn(
         "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     )
-    # At most SAMPLE_DOCUMENTS rows for each language.
-    chosen = F.broadcast(ranked.where(F.col("_rank") <= SAMPLE_DOCUMENTS))
-    rows = known.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(chosen, ["doc_id", "lang"])
+    # At most ``documents`` rows for each language.
+    chosen = F.broadcast(ranked.where(F.col("_rank") <= documents))
+    rows = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
     texts: dict[str, bytes] = {}
     for row in sorted(rows.collect(), key=lambda r: (r["lang"], r["_rank"], r["text"])):
         texts[row["lang"]] = texts.get(row["lang"], b"") + letters_only(row["text"])
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    return [(r["lang"], texts[r["lang"]][:DICTIONARY_BYTES]) for r in common if texts.get(r["lang"])]
+    common = labelled.where("lang is not null and text is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    return [(r["lang"], texts[r["lang"]]) for r in common if texts.get(r["lang"])]
 
 
 def language_of(text: str, dictionaries: list[tuple[str, bytes]]) -> Column:

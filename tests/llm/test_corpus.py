@@ -135,6 +135,28 @@ def test_masks_fit_between_replaced_words():
             )
 
 
+def test_short_items_are_found_as_they_are(spark):
+    items = ["one two three four five", "Seven!", "eight nine", "--", "1 1 1 1 1"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["x one, two three FOUR five y", "one two three new five", "seven", "nine eight", "an eight nine and seven", "11 1 1 1 1 1", ""]
+    assert set(rows(contaminated(docs(spark, texts), benchmark).select("doc_id", "item_id"))) == {(0, 0), (2, 1), (4, 1), (4, 2), (5, 4)}
+
+
+def test_passages_are_found_by_comparing_every_window(spark):
+    """Against a comparison of every 16 words of a text with every 16 of an item, whatever seeds they share."""
+    draw = random.Random(9)
+    word = lambda: draw.choice("abcdefghijklmnopqrstuvwxyz") * 3
+    items = [[word() for _ in range(40)] for _ in range(3)]
+    texts = [[word() for _ in range(30)] + items[i % 3][i % 7 : i % 7 + 12 + i % 9] + [word() for _ in range(20)] for i in range(30)]
+    for text in texts[::2]:
+        text[34] = "new"
+    windows = lambda words: [words[i : i + 16] for i in range(len(words) - 15)]
+    same = lambda a, b: sum(x == y for x, y in zip(a, b)) >= 0.8 * 16
+    expected = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if any(same(a, b) for a in windows(t) for b in windows(item))}
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert set(rows(contaminated(docs(spark, [" ".join(t) for t in texts]), benchmark).select("doc_id", "item_id"))) == expected and expected
+
+
 def test_passages_are_found_with_replaced_words(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefghij", k=5))
@@ -148,7 +170,7 @@ def test_passages_are_found_with_replaced_words(spark):
                 copy[k] = "new"
             expected.add((len(texts), i))
             texts.append(" ".join([word(), *copy, word()]).upper().replace(" ", ", "))
-    benchmark = spark.createDataFrame([*[(i, " ".join(x)) for i, x in enumerate(items)], (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*[(i, " ".join(x)) for i, x in enumerate(items)], (8, None), (9, "not in any text")], "item_id long, text string")
     source = docs(spark, texts, item_id="clash")
     assert set(rows(contaminated(source, benchmark).select("doc_id", "item_id"))) == expected
     assert [r[0] for r in rows(without_benchmark(source, benchmark).select("doc_id"))] == [0, 1, 2, 3]
