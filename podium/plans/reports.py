@@ -150,7 +150,8 @@ def grid_to_finish_gain(current: DataFrame, races: DataFrame) -> DataFrame:
 
 def teammate_best_finishes(current: DataFrame, races: DataFrame) -> DataFrame:
     """Per driver and season: races shared with at least one team-mate, and how often the
-    driver finished ahead of every team-mate (lowest final order of the team's cars).
+    driver finished ahead of every team-mate (lowest final order of the team's cars,
+    which no other of them has).
 
     The team's best order per race is a grouped aggregate joined back, so no
     pairs of team-mates are formed, however many cars a team enters.
@@ -158,8 +159,10 @@ def teammate_best_finishes(current: DataFrame, races: DataFrame) -> DataFrame:
     rows = current.select("driverId", "constructorId", "raceId", "positionOrder").join(
         races.select("raceId", "year"), "raceId"
     )
-    team = rows.groupBy("raceId", "constructorId").agg(
-        F.count(F.lit(1)).alias("_cars"), F.min("positionOrder").alias("_best")
+    orders = rows.groupBy("raceId", "constructorId", "positionOrder").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min(F.struct("positionOrder", "_n"))
+    team = orders.groupBy("raceId", "constructorId").agg(
+        F.sum("_n").alias("_cars"), F.when(first["_n"] == 1, first["positionOrder"]).alias("_best")
     )
     shared = rows.join(team, ["raceId", "constructorId"]).where(F.col("_cars") >= 2)
     return shared.groupBy("driverId", "year").agg(
@@ -325,7 +328,10 @@ FROM typed t JOIN races ra USING (raceId) GROUP BY t.driverId, ra.year
 
 TEAMMATE_BEST_FINISHES_SQL = _TYPED + """,
 r AS (SELECT t.driverId, t.constructorId, t.raceId, t.positionOrder, ra.year FROM typed t JOIN races ra USING (raceId)),
-team AS (SELECT raceId, constructorId, count(*) AS cars, min(positionOrder) AS best FROM r GROUP BY ALL)
+team AS (
+  SELECT raceId, constructorId, sum(n) AS cars, CASE WHEN min_by(n, positionOrder) = 1 THEN min(positionOrder) END AS best
+  FROM (SELECT raceId, constructorId, positionOrder, count(*) AS n FROM r GROUP BY ALL) GROUP BY ALL
+)
 SELECT r.driverId, r.year, count(*) AS races_with_teammate,
   count(*) FILTER (WHERE r.positionOrder = team.best) AS ahead_of_teammates,
   count(*) FILTER (WHERE r.positionOrder = team.best) / count(*) AS ahead_share

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.operators import evaluate
 from podium.operators.fitted import FittedRun, metric_rows
+from podium.operators.joint_fits import LinearFit, fit_jointly, held_out_accuracy
 from podium.operators.models import (
     coefficient_table,
     fit_many,
@@ -142,9 +143,9 @@ def _selection_frame(features: DataFrame) -> DataFrame:
     return features.select(*KEY, *cols, F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
 
-# Convergence tolerance of the tuning fits: the usual default of linear SVM and
-# logistic solvers. Fifty fits are run, and the hinge loss is not smooth, so a
-# tighter tolerance multiplies the optimiser passes without changing accuracy.
+# Convergence tolerance of the selected fits: the usual default of linear SVM and
+# logistic solvers. The hinge loss is not smooth, so a tighter tolerance
+# multiplies the optimiser passes without changing accuracy.
 TUNING_TOL = 1e-4
 
 
@@ -163,12 +164,11 @@ class Selection:
     train: DataFrame
 
 
-def championship_model_selection(
-    features: DataFrame, grid: list[float] = C_GRID, folds: int = 5, parallelism: int = 8
-) -> Selection:
+def championship_model_selection(features: DataFrame, grid: list[float] = C_GRID, folds: int = 5) -> Selection:
     """Tune C for a linear SVC and a ridge logistic model by contiguous-fold accuracy.
 
-    Each objective is C * summed loss + ||w||^2 / 2, so Spark's mean-loss
+    All fits of the tuning share their passes over the training rows. The two
+    selected models are then fitted on all of them. There each objective is C * summed loss + ||w||^2 / 2, so Spark's mean-loss
     regularisation is 1 / (C * n) for the n training rows of each fit.
     """
     data = _selection_frame(features)
@@ -182,29 +182,20 @@ def championship_model_selection(
         return Selection(data.sparkSession.createDataFrame([], schema), {}, train)
     models = ["linear_svc", "logistic_l2"]
 
-    classes = {}
-    for r in train.groupBy("fold", LABEL).agg(F.count(F.lit(1)).alias("n")).collect():
-        classes.setdefault(r["fold"], {})[r[LABEL]] = r["n"]
+    classes = [r[0] for r in train.select(LABEL).distinct().collect()]
 
-    def one_class(excluded):
-        return len({label for k, counts in classes.items() if k != excluded for label in counts}) == 1
-
-    def fit_or_constant(model, c, part, n, excluded=None):
-        if one_class(excluded):
+    def fit_or_constant(model, c):
+        if len(classes) == 1:
             # A logistic fit of one class predicts it for every row.
-            return logistic(SELECTION_FEATURES, LABEL).fit(part)
-        return _selection_pipeline(model, c, part, n).fit(part)
-
-    def cv_score(model, c, k):
-        part = train.where(F.col("fold") != k)
-        fitted = fit_or_constant(model, c, part, n_train - sizes.get(k, 0), excluded=k)
-        return mean_accuracy(fitted.transform(train.where(F.col("fold") == k)), LABEL)
+            return logistic(SELECTION_FEATURES, LABEL).fit(train)
+        return _selection_pipeline(model, c, train, n_train).fit(train)
 
-    cells = [(m, c, k) for m in models for c in grid for k in range(folds) if sizes.get(k)]
-    scores = fit_many([lambda cell=cell: cv_score(*cell) for cell in cells], parallelism)
+    cells = [(m, c, k) for m in models for c in grid for k in sizes]
+    fits = [LinearFit("hinge" if m == "linear_svc" else "log", c, k, scaled=m == "logistic_l2") for m, c, k in cells]
+    weights = fit_jointly(train, SELECTION_FEATURES, LABEL, "fold", fits)
     cv = {}
-    for (m, c, _), s in zip(cells, scores):
-        cv.setdefault((m, c), []).append(s if s is not None else 0.0)
+    for (m, c, _), accuracy in zip(cells, held_out_accuracy(train, SELECTION_FEATURES, LABEL, "fold", fits, weights)):
+        cv.setdefault((m, c), []).append(accuracy)
     cv_acc = {key: sum(v) / len(v) for key, v in cv.items()}
     chosen = {}
     for m in models:
@@ -212,7 +203,7 @@ def championship_model_selection(
         best = max(a for a, _ in options)
         chosen[m] = min(c for a, c in options if a == best)
     fitted = dict(zip(models, fit_many(
-        [lambda m=m: fit_or_constant(m, chosen[m], train, n_train) for m in models]
+        [lambda m=m: fit_or_constant(m, chosen[m]) for m in models]
     )))
     test_acc = {m: mean_accuracy(fitted[m].transform(test), LABEL) for m in models}
     rows = [
@@ -267,6 +258,14 @@ def partial_dependence(model: PipelineModel, train: DataFrame, features: list[st
     return out
 
 
+def selected_effects(selection: Selection) -> DataFrame:
+    """Partial dependence of the selected logistic model; no rows if there was nothing to train it on."""
+    if not selection.models:
+        return selection.train.sparkSession.createDataFrame([], "feature string, value double, mean_prob double")
+    grid = feature_grid(selection.train, SELECTION_FEATURES)
+    return partial_dependence(selection.models["logistic_l2"], selection.train, SELECTION_FEATURES, grid)
+
+
 def lasso_feature_selection(features: DataFrame, reg: float = 0.01) -> DataFrame:
     """L1-penalised logistic regression on eleven season-scaled features.
 
@@ -323,10 +322,7 @@ def run_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_partial_dependence(spark: SparkSession, root: str) -> DataFrame:
-    sel = championship_model_selection(teams.features_of(spark, root))
-    model = sel.models["logistic_l2"]
-    grid = feature_grid(sel.train, SELECTION_FEATURES)
-    return partial_dependence(model, sel.train, SELECTION_FEATURES, grid)
+    return selected_effects(championship_model_selection(teams.features_of(spark, root)))
 
 
 def run_lasso_feature_selection(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,7 @@ def test_tuning_with_one_class_can_be_archived(spark, out_dir):
 def test_tuning_without_a_training_season(spark):
     found = titles.championship_model_selection(team_seasons(spark, [2012, 2013], lambda t: int(t == 0)))
     assert found.table.count() == 0 and found.models == {}
+    assert titles.selected_effects(found).count() == 0
 
 
 def test_title_prediction_without_a_test_season(spark):
