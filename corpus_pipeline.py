@@ -1,8 +1,8 @@
 """Prepares a corpus for training a language model, stage by stage.
 
 Each stage takes the documents that the one before it kept. Its result is
-written to shared storage and read back, so a stage that fails starts again
-from there. The last stage gives the packed training sequences.
+written to shared storage and read back, so a lost executor costs no earlier
+stage again. The last stage gives the packed training sequences.
 """
 
 from __future__ import annotations
