@@ -29,6 +29,8 @@ MIN_ITEM_WORDS = 8
 MIN_SAME = 0.8
 # The benchmark is searched for in blocks of about so many characters, which fit any executor.
 BLOCK_CHARS = 20_000_000
+# So many places of items over a text are compared at a time.
+PLACEMENTS = 4_000_000
 MATCHES = "array<struct<item_id:{key},first_word:bigint,n_words:bigint,same:double>>"
 
 _words = re.compile(r"\w+").findall
@@ -58,7 +60,11 @@ class SeedIndex:
                 hashes.append(self._hash(words, at, mask)), owners.append(np.full(len(at), i)), places.append(at)
             hashes, owners, places = map(np.concatenate, (hashes, owners, places))
             order = np.argsort(hashes, kind="stable")
-            self.seeds.append((mask, hashes[order], owners[order], places[order]))
+            table = hashes[order], owners[order], places[order]
+            # In a run of one repeated word all seeds are the same; only the first of them begins it.
+            goes_on = np.zeros(len(order), bool)
+            goes_on[1:] = (np.diff(table[0]) == 0) & (np.diff(table[1]) == 0) & (np.diff(table[2]) == 1)
+            self.seeds.append((mask, table, tuple(column[~goes_on] for column in table)))
 
     @staticmethod
     def _hash(words, at, mask: str):
@@ -89,14 +95,12 @@ class SeedIndex:
         begin, end = int(good[0]), int(good[-1]) + length
         return begin + first + shift, end - begin, float(same[begin:end].mean())
 
-    def matches(self, text: str | None) -> list[dict]:
-        """The best overlap of each item with the text, in order of the items."""
+    def _placements(self, words, known) -> list[tuple[int, int]]:
+        """The items that share a seed with the text, each with the word on which the item's first one then lies."""
         import numpy as np
 
-        number = self.numbers.get
-        words = np.array([number(w, 0) for w in _words((text or "").lower())], np.int64)
-        known, tried, found = words > 0, set(), {}
-        for mask, hashes, owners, places in self.seeds:
+        span, keys = 2 * (len(words) + max(map(len, self.items), default=0)) + 1, []
+        for mask, every, first in self.seeds:
             n = len(words) - len(mask) + 1
             if n < 1:
                 continue
@@ -106,11 +110,35 @@ class SeedIndex:
                     fits &= known[i : i + n]
             at = np.flatnonzero(fits)
             wanted = self._hash(words, at, mask)
-            low, high = np.searchsorted(hashes, wanted), np.searchsorted(hashes, wanted, "right")
-            for k in np.flatnonzero(high > low):
-                for j in range(low[k], high[k]):
-                    tried.add((int(owners[j]), int(at[k] - places[j])))
-        for item, shift in sorted(tried):
+            # Where a run of one word goes on in text and item alike, the placement is the one found a word before.
+            goes_on = np.zeros(len(at), bool)
+            goes_on[1:] = (np.diff(at) == 1) & (wanted[1:] == wanted[:-1])
+            for (hashes, owners, places), part in ((every, ~goes_on), (first, goes_on)):
+                low, high = np.searchsorted(hashes, wanted[part]), np.searchsorted(hashes, wanted[part], "right")
+                hit = np.flatnonzero(high > low)
+                low, sizes, begin = low[hit], (high - low)[hit], at[part][hit]
+                ends = np.cumsum(sizes)
+                # In slices of about PLACEMENTS, as phrases of a few words in turn can meet in very many ways.
+                cuts = np.searchsorted(ends, np.arange(PLACEMENTS, ends[-1] if len(ends) else 0, PLACEMENTS))
+                for some in np.split(np.arange(len(hit)), cuts):
+                    if len(some):
+                        size = sizes[some]
+                        seed = np.repeat(low[some] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                        shift = np.repeat(begin[some], size) - places[seed]
+                        keys.append(np.unique(owners[seed] * span + shift + span // 2))
+        found = np.unique(np.concatenate(keys)) if keys else []
+        return [(int(key // span), int(key % span) - span // 2) for key in found]
+
+    def matches(self, text: str | None) -> list[dict]:
+        """The best overlap of each item with the text, in order of the items."""
+        import numpy as np
+
+        number = self.numbers.get
+        words = np.array([number(w, 0) for w in _words((text or "").lower())], np.int64)
+        known, found = words > 0, {}
+        for item, shift in self._placements(words, known):
+            if found.get(item, (0, 0, 0.0))[1:] == (len(self.items[item]), 1.0):
+                continue  # the whole item was found as it is
             over = self._overlap(words, item, shift)
             if over and over[1:] > found.get(item, (0, 0, 0.0))[1:]:
                 found[item] = over

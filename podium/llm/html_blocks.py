@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 # Comments, elements whose content is no page text, declarations, and tags with their attributes.
-# Repeats are possessive, so a broken page is read once.
+# What is left open ends with the page, and a quote without a second one is an ordinary character,
+# so every start of a tag is a match and a broken page is read once.
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*+(?:(?<=/)>|>.*?(?:</\1\s*+>|\Z))"
-    r"|<[!?][^>]*+>"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -27,14 +29,33 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 SIBLINGS = {t: g for g in ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in g}
 
 
+@dataclass(eq=False, repr=False)
+class Tag:
+    """An open block-level tag and the one around it, which all blocks inside share."""
+
+    name: str
+    outer: Tag | None
+    # Filled by who reads the path, so that nested tags are described once.
+    vector: object = None
+
+
 @dataclass
 class Block:
-    """A piece of text, the tags around it from the outside in, and how much of it is links."""
+    """A piece of text, the innermost tag around it, and how much of it is links."""
 
     text: str
-    path: tuple[str, ...]
+    inside: Tag | None
     linked: float
 
+    @property
+    def path(self) -> tuple[str, ...]:
+        """The names of the tags around the block from the outside in."""
+        names, tag = [], self.inside
+        while tag:
+            names.append(tag.name)
+            tag = tag.outer
+        return tuple(reversed(names))
+
 
 def _describe(tag: str, attributes: str) -> str:
     """A tag with the words of its class, id and role, such as ``div.side.bar``."""
@@ -48,16 +69,25 @@ def leaf_blocks(page: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single spaces."""
     page = page or ""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, str]] = []
+    # Each open tag with the innermost block-level tag that it leaves us in.
+    open_tags: list[tuple[str, Tag | None]] = []
+    counts: Counter[str] = Counter()
     parts: list[str] = []
     linked = position = 0
 
+    def inside() -> Tag | None:
+        return open_tags[-1][1] if open_tags else None
+
+    def close_tag() -> str:
+        tag = open_tags.pop()[0]
+        counts[tag] -= 1
+        return tag
+
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            path = tuple(name for tag, name in open_tags if tag not in INLINE)
-            blocks.append(Block(text, path, min(linked / len(text), 1.0)))
+            blocks.append(Block(text, inside(), min(linked / len(text), 1.0)))
         parts.clear()
         linked = 0
 
@@ -66,7 +96,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if text:
             text = html.unescape(text)
             parts.append(text)
-            if any(tag == "a" for tag, _ in open_tags):
+            if counts["a"]:
                 linked += len(text)
 
     for token in TOKENS.finditer(page):
@@ -81,16 +111,16 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if tag not in INLINE:
             close_block()
         if token[2]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if at is not None:
-                del open_tags[at:]
+            while counts[tag] and close_tag() != tag:
+                pass
             continue
         if tag not in INLINE:
             # A new block ends an open paragraph and inline tags that were left open.
             while open_tags and (open_tags[-1][0] in INLINE or open_tags[-1][0] == "p" or open_tags[-1][0] in SIBLINGS.get(tag, ())):
-                open_tags.pop()
+                close_tag()
         if tag not in EMPTY:
-            open_tags.append((tag, _describe(tag, token[4])))
+            open_tags.append((tag, inside() if tag in INLINE else Tag(_describe(tag, token[4]), inside())))
+            counts[tag] += 1
     add(page[position:])
     close_block()
     return blocks

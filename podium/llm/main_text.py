@@ -16,7 +16,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm.html_blocks import Block, leaf_blocks
+from podium.llm.html_blocks import Block, Tag, leaf_blocks
 from podium.llm.page_examples import PageWriter
 from podium.llm.storage import table
 
@@ -28,23 +28,36 @@ TRAINING_PAGES, EPOCHS, BATCH_PAGES, RATE = 800, 8, 25, 0.01
 
 
 @lru_cache(maxsize=10_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """All tags and names around a block, and once more those of its two nearest."""
-    vector = np.zeros(PATH_SIZE + NEAR_SIZE, np.float32)
-    for depth, name in enumerate(reversed(path)):
-        for word in name.split("."):
-            vector[crc32(word.encode()) % PATH_SIZE] = 1
-            if depth < 2:
-                vector[PATH_SIZE + crc32(f"{depth} {word}".encode()) % NEAR_SIZE] = 1
-    return vector
+def _places(name: str) -> tuple[list[int], list[int], list[int]]:
+    """Where the words of a tag count: anywhere around a block, as its nearest tag, and as the next."""
+    words = name.split(".")
+    near = [[PATH_SIZE + crc32(f"{depth} {word}".encode()) % NEAR_SIZE for word in words] for depth in (0, 1)]
+    return [crc32(word.encode()) % PATH_SIZE for word in words], *near
+
+
+def _around(tag: Tag) -> np.ndarray:
+    """All tags and names around a block; each tag adds its own to those of the one outside it."""
+    missing, at = [], tag
+    while at and at.vector is None:
+        missing.append(at)
+        at = at.outer
+    for each in reversed(missing):
+        each.vector = each.outer.vector.copy() if each.outer else np.zeros(PATH_SIZE, np.float32)
+        each.vector[_places(each.name)[0]] = 1
+    return tag.vector
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """A row for each block: its tag path, the shares of its hashed words, its length and links."""
+    """A row for each block: all tags around it and once more its two nearest, the shares of its hashed words, its length and links."""
     rows = np.zeros((len(blocks), INPUT), np.float32)
     for row, block in zip(rows, blocks):
         words = block.text.lower().encode("utf-8", "replace").split()
-        row[: PATH_SIZE + NEAR_SIZE] = _path_vector(block.path)
+        tag = block.inside
+        if tag:
+            row[:PATH_SIZE] = _around(tag)
+            row[_places(tag.name)[1]] = 1
+            if tag.outer:
+                row[_places(tag.outer.name)[2]] = 1
         row[PATH_SIZE + NEAR_SIZE : -3] = np.bincount([crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE) / len(words)
         row[-3:] = np.log1p(len(words)) / 5, block.linked, 1
     return rows
@@ -73,7 +86,7 @@ class BlockLabeller:
         for way in ("ahead", "back"):
             self.weights |= {f"{way}_in": normal(INPUT, 4 * HIDDEN), f"{way}_state": normal(HIDDEN, 4 * HIDDEN)}
 
-    def _read(self, way: str, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
+    def _read(self, way: str, inputs: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
         """The hidden states of one direction, and what learning needs of each step."""
         order = range(len(inputs)) if way == "ahead" else range(len(inputs) - 1, -1, -1)
         driven, recurrent = inputs @ self.weights[f"{way}_in"], self.weights[f"{way}_state"]
@@ -89,7 +102,8 @@ class BlockLabeller:
             bent = np.tanh(cell)
             state = leave * bent * mask[t]
             states[t] = state
-            steps.append((t, enter, keep, leave, new, before, last, bent))
+            if learning:
+                steps.append((t, enter, keep, leave, new, before, last, bent))
         return states, steps
 
     def probabilities(self, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -98,7 +112,7 @@ class BlockLabeller:
 
     def gradients(self, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradients of the mean log loss over all blocks."""
-        read = {way: self._read(way, inputs, mask) for way in ("ahead", "back")}
+        read = {way: self._read(way, inputs, mask, learning=True) for way in ("ahead", "back")}
         states = np.concatenate([read[way][0] for way in read], axis=2)
         error = (_sigmoid(states @ self.weights["out"]) - labels[..., None]) * mask / mask.sum()
         found = {"out": np.einsum("tbh,tbo->ho", states, error)}
@@ -172,7 +186,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
     text in page order, joined by line feeds; ``n_chars`` its code points. A
     null or empty page and a page without main text give an empty text. Rows
     that repeat or have null ids are read each on their own; other columns are
-    ignored; an empty table gives no rows.
+    ignored; an empty table gives no rows. The time for a page grows with its
+    length, also if its tags are broken or deeply nested.
     """
     labeller = labeller or trained_labeller()
 

@@ -1,6 +1,7 @@
 """Sharding, near-duplicates, language, decontamination and top-k search against plain versions."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from podium.llm import simhash
 from podium.llm.components import connected_components
-from podium.llm.decontaminate import MASKS, contaminated, without_benchmark
+from podium.llm.decontaminate import MASKS, SeedIndex, contaminated, without_benchmark
 from podium.llm.language import fit_dictionaries, held_out, identify_language, in_known_language
 from podium.llm.sharding import RECORD_OVERHEAD, balanced_shards
 from podium.llm.simhash import candidates, near_duplicates, one_of_each, text_fingerprint
@@ -178,6 +179,15 @@ def test_passages_are_found_with_replaced_words(spark):
     assert contaminated(docs(spark, []), benchmark).count() == 0
 
 
+def test_repeated_words_are_compared_once_for_each_place():
+    """Texts made up of one or two words by the hundred thousand, against items of the same words."""
+    begun = time.process_time()
+    for item, text in (("aa " * 300, "b " + "aa " * 300_000), ("aa bb " * 150, "b aa bb " + "aa bb " * 50_000)):
+        assert SeedIndex([(7, item)]).matches(text) == [{"item_id": 7, "first_word": 1, "n_words": 300, "same": 1.0}]
+    assert SeedIndex([(7, "aa " * 20)]).matches("aa " * 15) == SeedIndex([]).matches("aa " * 15) == []
+    assert time.process_time() - begun < 20
+
+
 # Top-k search
 
 

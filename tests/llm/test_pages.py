@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 
@@ -66,3 +67,14 @@ def test_odd_pages(spark):
     found = sorted((r["page_id"] or 0, r["n_chars"]) for r in extract_main_text(pages).collect())
     assert found == [(0, 0), (1, 0), (2, 0), (4, 3), (4, 3000 * 11 - 1)]
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+def test_long_broken_pages_are_read_once():
+    """Pages of a megabyte, made up of tags that never end, stray quotes and nested blocks."""
+    begun = time.process_time()
+    for broken in ("<a ", "<!", "<script", "<a '\"", "</b", "<!-", "<a>x</i>"):
+        leaf_blocks("<p>text</p>" + broken * (1_000_000 // len(broken)))
+    assert [b.text for b in leaf_blocks("<p>one<a href='x>two</a><p>three <a ")] == ["onetwo", "three"]
+    blocks = leaf_blocks("<div>x" * 170_000)
+    assert len(blocks) == 170_000 and block_vectors(blocks[-2:]).any()
+    assert time.process_time() - begun < 20
