@@ -42,13 +42,21 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 AROUND = 30
 MIN_PRECISION = 0.99
 
-# Words before a proposal that speak for or against personal data.
+# Words before a proposal that speak for or against personal data, in English, German, French and Spanish.
 WORDS = {
-    "phone": "phone|tel|telefon|téléphone|teléfono|call|mobile|cell|fax|whatsapp",
-    "identity": "ssn|social security|passport|national id|id card|tax id|ausweis",
-    "birth": "born|birth|birthday|dob|geboren|né|née|nacido|nacida",
-    "bank": "iban|account|konto|compte|cuenta|pay to",
-    "goods": "order|invoice|item|isbn|part|ticket|version|serial|model|code|row|pages|section",
+    "phone": "(?:tele)?phone|tel|telefon|rufnummer|handy|téléphone|portable|teléfono|móvil|call|ring|dial|reach|text|sms|mobile|cell|landline|fax|whatsapp|appele[rz]|ruf|rufen|anrufen|llam[ae]|llámame",
+    "identity": "ssn|social|passport|reisepass|passeport|pasaporte|national id|id card|identity|insurance|tax|steuer(?:nummer)?|licen[cs]e|ausweis|führerschein|permis|dni|patient",
+    "birth": "born|birth|birthday|dob|geboren|geburtsdatum|geburtstag|née?|naissance|nacid[oa]|nacimiento|cumpleaños",
+    "bank": "iban|account|acct|konto|kontonummer|compte|cuenta|pay to|transfer|wire|bank|routing|sort code",
+    "goods": "order|invoice|item|isbn|issn|part|ticket|version|serial|model|code|row|pages?|section|chapters?|batch|lot|sku|reference|ref|tracking"
+             "|catalogue|catalog|call number|bestellung|rechnung|artikel|commande|facture|pedido|factura",
+    "owner": "my|me|his|him|her|their|our|us|your|mein|meine|ihre?|mon|ma|moi|mi|su",
+}
+# Forms that numbers of one kind are written in.
+FORMS = {
+    "identity": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
+    "date": r"^(?:[0-3]?[0-9]([./-])[0-3]?[0-9]\1(?:19|20)?[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])$",
+    "phone": r"^(?:\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}|0[0-9]{1,4}[\x20/-]?[0-9]{3,8}(?:\x20[0-9]{3,4})?|0[0-9](?:\x20[0-9]{2}){4}|[0-9]{3}\x20[0-9]{3}\x20[0-9]{3})$",
 }
 
 
@@ -56,6 +64,18 @@ def _digits(value: Column) -> Column:
     return F.translate(value, " ().+-", "")
 
 
+def _account_checks(value: Column) -> Column:
+    """Whether an international account number has the right check digits (ISO 7064, modulo 97)."""
+    number = F.translate(value, " ", "")
+    moved = F.concat(F.substr(number, F.lit(5)), F.left(number, F.lit(4)))
+
+    def add(rest: Column, c: Column) -> Column:
+        letter = F.ascii(c) - 55
+        return F.when(letter < 10, rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + letter) % 97
+
+    return F.char_length(number).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)(?!$)"), F.lit(0), add) == 1)
+
+
 def _valid(kind: str, value: Column) -> Column:
     """The checks of a format beyond its pattern."""
     if kind == "ip":
@@ -75,6 +95,7 @@ def _features(kind: str, s: Column) -> list[Column]:
         count("("), F.char_length(F.substring_index(value, "-", 1)), F.contains(value, F.lit("19")), F.contains(value, F.lit("20")),
         *[s["before"].rlike(rf"(?iu)(?<!\pL)(?:{words})(?!\pL)") for words in WORDS.values()],
         s["before"].rlike(r"[#$€£]\s*$"), F.call_function("luhn_check", _digits(value)), F.contains(value, F.lit("at")) & F.contains(value, F.lit("dot")),
+        *[value.rlike(form) for form in FORMS.values()], _account_checks(value) if kind == "account" else F.lit(False),
     ]
     return [f.cast("double").alias(f"f{i}") for i, f in enumerate(found)]
 
@@ -122,12 +143,12 @@ _fitted: dict[str, Scorer] = {}
 def fit_scorer(spark: SparkSession) -> Scorer:
     """The scorer learned from the invented snippets, fitted once for each Spark application.
 
-    One snippet in four is kept to calibrate: a kind's threshold is the least
-    score from which on at least MIN_PRECISION of its proposals are personal.
+    Snippets whose wording the trees haven't seen calibrate: a kind's threshold is the
+    least score from which on at least MIN_PRECISION of its proposals are personal.
     """
     app = spark.sparkContext.applicationId
     if app not in _fitted:
-        rows = [(i % 4 == 3, text, float(label)) for i, (text, label) in enumerate(sorted(set(snippets())))]
+        rows = [(kept, text, float(label)) for text, label, kept in sorted(set(snippets()))]
         found = with_matches(spark.createDataFrame(rows, "kept boolean, text string, label double").coalesce(1), "text", PROPOSALS, AROUND)
         each = found.select("kept", "label", F.explode(F.concat(*[_proposals(f.kind) for f in PROPOSALS])).alias("s")).select("kept", "label", "s.*")
         names = [c for c in each.columns if c.startswith("f")]
@@ -149,8 +170,8 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with two array columns of spans (``rank``, ``start``, ``end``, ``kind``), places in code points.
 
     ``_base`` holds e-mail and IP addresses, card and phone numbers by kind and
-    start; ``_added`` the selected proposals that don't overlap one of them. A
-    null text has none.
+    start; ``_added`` the selected proposals that don't overlap one of them, but for
+    account numbers around one. A null text has none.
     """
     scorer = fit_scorer(docs.sparkSession)
     found = with_matches(with_matches(docs, text, FORMATS), text, PROPOSALS, AROUND)
@@ -162,7 +183,9 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.transform(F.filter(kind, lambda s: _valid(kind, s["value"])), lambda s: span(kind, s))
 
     def selected(kind: str) -> Column:
-        apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        # The digits of an account number may look like a card.
+        within = lambda b, s: (F.lit(kind) == "account") & (s["start"] < b["start"]) & (b["end"] <= s["end"])
+        apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & ~within(b, s))
         return F.transform(F.filter(f"_{kind}", lambda s: apart(s) & scorer.selects(s)), lambda s: span(kind, s))
 
     found = found.withColumns({"_base": F.concat(*[valid(f.kind) for f in FORMATS]), **{f"_{f.kind}": _proposals(f.kind) for f in PROPOSALS}})
