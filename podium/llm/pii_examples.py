@@ -31,6 +31,7 @@ ORDINARY = [
     (["call number", "call at", "the phone costs", "text", "account for", "passport office", "mobile version", "bank holiday"], OTHER),
     (["ISBN", "the book"], ["978-#-##-######-#"]),
     (["and", "row", "the", "with", "card"], ["~"]),
+    (["IBAN", "pay to", "Konto", "account"], ["^"]),
     (["meet", "look", "it was"], ["at noon [at] the. station", "(at) example. nothing", "(at) best. fine"]),
 ]
 
