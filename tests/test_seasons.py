@@ -13,6 +13,8 @@ from tests.conftest import assert_matches_sql, data_dir, normalise
 CASES = {
     "run_season_points_progression": (seasons, seasons.SEASON_POINTS_PROGRESSION_SQL),
     "run_driver_title_races": (seasons, seasons.DRIVER_TITLE_RACES_SQL),
+    "run_constructor_title_races": (seasons, seasons.CONSTRUCTOR_TITLE_RACES_SQL),
+    "run_team_mate_gaps": (seasons, seasons.TEAM_MATE_GAPS_SQL),
     "run_circuit_speed_trends": (seasons, seasons.CIRCUIT_SPEED_TRENDS_SQL),
     "run_pit_stop_outliers": (seasons, seasons.PIT_STOP_OUTLIERS_SQL),
     "run_results_merge": (intake, intake.RESULTS_CHANGES_SQL),
@@ -43,6 +45,15 @@ def test_a_title_race_by_hand(spark):
     assert [tuple(r) for r in seasons.driver_title_races(table, wins).collect()] == [(1, 2001, 1, "Ann Lee", 36.0, 1, 2, "Bo Day", 0.0, 3)]
 
 
+def test_gaps_between_three_team_mates_by_hand(spark):
+    cars = [(1, 1, 1, 3, 5), (2, 1, 2, 5, 4), (3, 1, 3, 0, None), (4, 2, 2, 1, 1), (5, 2, 1, 2, None), (6, 2, 2, 9, 9), (7, 9, 1, 1, 1), (8, 9, 2, 2, 2)]
+    current = spark.createDataFrame([(i, r, 7, d, g, p) for i, r, d, g, p in cars], "resultId long, raceId long, constructorId long, driverId long, grid int, position int")
+    races = spark.createDataFrame([(1, 1, 2001), (2, 1, 2001)], "raceId long, seriesId long, year int")
+    drivers = spark.createDataFrame([(1, " Ann ", "Lee"), (2, "Bo", "Day")], "driverId long, forename string, surname string")
+    found = [tuple(r)[3:] for r in seasons.team_mate_gaps(current, races, drivers).orderBy("driver_id", "mate_id").collect()]
+    assert found == [(1, 2, "Ann Lee", "Bo Day", 2, 2, 0.5, 1, -1.0), (1, 3, "Ann Lee", None, 1, 0, None, 0, None), (2, 3, "Bo Day", None, 1, 0, None, 0, None)]
+
+
 def test_merging_a_batch_again_changes_nothing(spark, out_dir):
     raw = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir('odd')}/results.parquet")
     cut = datetime.datetime(2015, 1, 1, tzinfo=datetime.timezone.utc)
