@@ -5,6 +5,10 @@ Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,33 +47,63 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     ]))
 
 
+def _moments(batch) -> np.ndarray:
+    """For all columns a and b of an Arrow batch, over the rows where both are non-NULL:
+    their number, the mean of a, its summed squared deviations, and the summed products of both deviations."""
+    size = batch.num_columns
+    known = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+    x = np.stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+    found = np.zeros((4, size, size))
+    for b in range(size):
+        both = known[known[:, b]]
+        if not len(both):
+            continue
+        rows, n = x[known[:, b]], both.sum(0)
+        # Taken from a value of its own, a constant deviates by exactly 0.
+        start = rows[both.argmax(0), np.arange(size)]
+        off = np.where(both, rows - start, 0.0)
+        mean = off.sum(0) / np.maximum(n, 1)
+        off = np.where(both, off - mean, 0.0)
+        found[:, :, b] = n, start + mean, (off**2).sum(0), (off * (rows[:, b] - start[b])[:, None]).sum(0)
+    return found
+
+
+def _merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of the rows of both."""
+    n = one[0] + other[0]
+    share = other[0] / np.maximum(n, 1)
+    apart = np.where((one[0] > 0) & (other[0] > 0), other[1] - one[1], 0.0)
+    mean = np.where(one[0] > 0, one[1] + apart * share, other[1])
+    return np.stack([n, mean, one[2] + other[2] + apart**2 * one[0] * share, one[3] + other[3] + apart * apart.T * one[0] * share])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every pair (a before b) over rows where both are non-NULL.
 
-    Each row is stacked into one (pair, x, y) entry per column pair and the
-    entries are aggregated by pair with Spark's numerically stable co-moment
-    aggregates. Partial aggregation leaves at most one row per pair and
-    partition to shuffle, and the plan stays small however many columns there
-    are. ``r`` is NULL when fewer than two rows pair up or either column is
-    constant over them.
+    Each task sums the moments of all pairs over its rows and passes on one row,
+    and these are merged by a numerically stable rule. ``r`` is NULL when fewer
+    than two rows pair up or either column is constant over them.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    x = {c: F.col(c).cast("double") for c in cols}
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("pair"), x[a].alias("x"), x[b].alias("y")) for k, (a, b) in enumerate(pairs)
-    ])
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    stats = (
-        df.select(F.inline(entries))
-        .where(both)
-        .groupBy("pair")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.covar_samp("x", "y").alias("c"),
-            F.var_samp("x").alias("va"),
-            F.var_samp("y").alias("vb"),
-        )
-    )
+    size = len(cols)
+
+    def summed(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        total = reduce(_merged, map(_moments, batches), np.zeros((4, size, size)))
+        yield pa.record_batch([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["moments"])
+
+    def merged(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        parts = (np.array(m).reshape(4, size, size) for batch in batches for m in batch.column(0).to_pylist())
+        n, _, squares, products = reduce(_merged, parts, np.zeros((4, size, size)))
+        at = np.triu_indices(size, 1)
+        columns = [np.arange(len(pairs), dtype=np.int32), n[at].astype(np.int64), products[at], squares[at], squares.T[at]]
+        yield pa.record_batch([pa.array(c) for c in columns], names=["pair", "n", "c", "va", "vb"])
+
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    stats = rows.mapInArrow(summed, "moments array<double>").repartition(1).mapInArrow(merged, "pair int, n bigint, c double, va double, vb double")
     names_a = F.array(*[F.lit(a) for a, _ in pairs])
     names_b = F.array(*[F.lit(b) for _, b in pairs])
     r = F.when((F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),

@@ -181,3 +181,14 @@ def test_sequence_lags_split_hot_key(spark):
             expected[(k, t)] = tuple(seq[i - j][1] if i - j >= 0 else -1 for j in (1, 2, 3))
     for r in got.collect():
         assert (r["v_1"], r["v_2"], r["v_3"]) == expected[(r["k"], r["t"])]
+
+
+def test_correlations_do_not_multiply_the_rows(spark):
+    # Each task passes on one row, whatever the number of columns; far from 0 the digits hold.
+    cols = [f"c{i}" for i in range(6)]
+    rows = spark.range(0, 3000, 1, 3).select(*[F.when(F.col("id") % (i + 2) != 0, 1e6 + F.col("id") % (7 + i)).alias(c) for i, c in enumerate(cols)], F.lit(0.1).alias("same"))
+    found = profile.correlation_matrix(rows, [*cols, "same"])
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = rows.toPandas().corr()
+    for r in found.collect():
+        assert r["r"] is None if r["b"] == "same" else r["r"] == pytest.approx(expected.loc[r["a"], r["b"]], abs=1e-9)
