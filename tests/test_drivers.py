@@ -1,10 +1,13 @@
 """Driver tables against their DuckDB reference queries."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.windows import previous_rows
 from podium.plans import drivers
+from podium.sources.zones import stored
 from tests.conftest import assert_matches_sql, data_dir
 
 SCALES = ["sf0.001", "odd"]
@@ -45,3 +48,22 @@ def test_jobs_read_the_results_once(spark):
     clean = drivers.clean_of(spark, root)
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("positionOrder#") > 0 and plan.count("Relation [resultId") == 1
+
+
+def _dealt_by(df):
+    """The keys by which a plan without broadcasts deals out rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+
+
+def test_joins_deal_the_rows_out_by_race_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = drivers.clean_of(spark, data_dir("sf0.001"))
+        assert _dealt_by(clean) == {"resultId", "raceId"}
+        features = drivers.driver_features(stored(clean))
+        assert _dealt_by(features) == {"driverId", "driverId, _period"}
+        assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
