@@ -60,9 +60,9 @@ def test_joins_deal_the_rows_out_by_race_once(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        clean = drivers.clean_of(spark, data_dir("sf0.001"))
+        clean = drivers.with_race_measures(drivers.clean_of(spark, data_dir("sf0.001")))
         assert _dealt_by(clean) == {"resultId", "raceId"}
-        features = drivers.driver_features(stored(clean))
+        features = drivers.zero_point_results(drivers.driver_features(stored(clean)))
         assert _dealt_by(features) == {"driverId", "driverId, _period"}
         assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
     finally:
