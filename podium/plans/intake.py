@@ -17,9 +17,9 @@ CHANGED = {"position": "int", "points": "double", "statusId": "bigint"}
 
 
 def publish_csv(feed: RaceFeed, folder: str) -> RaceFeed:
-    """Write every table of a feed as header CSV and return the feed that reads these files."""
+    """Write every table of a feed as gzipped header CSV and return the feed that reads these files."""
     for name in RAW_TABLES:
-        write_csv(feed.table(name), f"{folder}/{name}.csv", null=NULL_TOKEN)
+        write_csv(feed.table(name), f"{folder}/{name}.csv", null=NULL_TOKEN, compression="gzip")
     return RaceFeed(feed.spark, folder, layout="{root}/{name}.csv")
 
 

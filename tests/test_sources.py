@@ -6,8 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from podium.operators.models import logistic
+from podium.plans import intake
 from podium.sources import archive, csv, jdbc, schemas
 from podium.sources.feed import RaceFeed
+from podium.sources.results import latest_versions
 from tests.conftest import data_dir
 
 
@@ -51,3 +53,17 @@ def test_archive_keeps_model_and_tables(spark):
     loaded = archive.load_model(root, "r1")
     assert loaded.transform(df).count() == 6
     assert archive.load_table(spark, root, "r1", "metrics").where(F.col("run") == "r1").count() == 1
+
+
+def test_the_latest_row_with_text_is_taken_whole(spark):
+    rows = [(1, "old", 1, 5), (1, None, 2, 7), (1, None, 2, 7), (2, "only", None, 1)]
+    latest = latest_versions(spark.createDataFrame(rows, "id int, a string, b int, at int"), key="id", version="at")
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, None, 2, 7), (2, "only", None, 1)]
+    # The version crosses the shuffle beside the row, not beside each of its columns.
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
+def test_published_csv_is_compressed(spark, out_dir):
+    intake.publish_csv(RaceFeed(spark, data_dir("sf0.001")), out_dir)
+    files = [f for f in os.listdir(f"{out_dir}/results.csv") if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
