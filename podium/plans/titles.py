@@ -8,6 +8,7 @@ checkpointed training frame, and every metric is a DataFrame aggregate.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -238,19 +239,27 @@ def feature_grid(train: DataFrame, features: list[str], points: int = GRID_POINT
 def partial_dependence(model: PipelineModel, train: DataFrame, features: list[str], grid: DataFrame) -> DataFrame:
     """Mean predicted probability over all training rows with one feature forced to each grid value.
 
-    Each training row is repeated once per grid value of the feature (an
-    explode of a fixed, bounded list), scored, and averaged per value.
+    ``model`` is logistic: its log odds are a weighted sum of the features. The
+    weights are read off the scores of a few unit rows, so that each training
+    row and grid value costs one exponential and not a pass through the model.
     """
-    parts = []
+    spark = train.sparkSession
+    units = [(i, *[float(i == j) for j in range(len(features))]) for i in range(-1, len(features))]
+    probes = spark.createDataFrame(units, "_unit int, " + ", ".join(f"`{f}` double" for f in features))
+    odds = {r[0]: r[1] for r in model.transform(probes).select("_unit", vector_to_array("rawPrediction")[1]).collect()}
+    base = odds[-1]
+    # A model of a single class has infinite odds, whatever the features.
+    weights = {f: odds[i] - base if math.isfinite(base) else 0.0 for i, f in enumerate(features)}
     values = {}
     for r in grid.collect():
         values.setdefault(r["feature"], []).append(r["value"])
-    base = train.select(*features)
+    parts = []
     for f in features:
         arr = F.array(*[F.lit(v) for v in values.get(f, [])]).cast("array<double>")
-        forced = base.withColumn("value", F.explode(arr)).withColumn(f, F.col("value"))
-        scored = model.transform(forced).withColumn("_p", vector_to_array("probability")[1])
-        parts.append(scored.groupBy("value").agg(F.avg("_p").alias("mean_prob")).select(
+        others = sum((F.lit(weights[g]) * F.col(g) for g in features if g != f), F.lit(base))
+        forced = train.select(others.alias("_others"), F.explode(arr).alias("value"))
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_others") + F.lit(weights[f]) * F.col("value"))))
+        parts.append(forced.groupBy("value").agg(F.avg(prob).alias("mean_prob")).select(
             F.lit(f).alias("feature"), "value", "mean_prob"))
     out = parts[0]
     for p in parts[1:]:

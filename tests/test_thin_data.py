@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from podium.operators import evaluate
-from podium.operators.models import fixed_layout, forest_classifier
+from podium.operators.models import fixed_layout, forest_classifier, logistic, score_binary
 from podium.plans import second_place, titles
 from podium.sources.archive import save_run
 
@@ -57,6 +57,19 @@ def test_tuning_with_one_class_can_be_archived(spark, out_dir):
     assert [(r["feature"], r["mean_prob"]) for r in effect.where(F.col("value").isNotNull()).collect()] == [(feature, 0.0)]
 
 
+def test_effects_equal_the_scores_of_rows_with_a_forced_value(spark):
+    rows = team_seasons(spark, range(2000, 2005), lambda t: int(t < 2))
+    features = titles.SELECTION_FEATURES[:3]
+    model = logistic(features, "champion", reg=0.1).fit(rows)
+    grid = spark.createDataFrame([(f, v) for f in features for v in (0.5, 7.0)], "feature string, value double")
+    found = titles.partial_dependence(model, rows, features, grid)
+    # The trained model itself doesn't run over the repeated rows.
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for r in found.collect():
+        forced = score_binary(model, rows.withColumn(r["feature"], F.lit(r["value"])), [])
+        assert r["mean_prob"] == pytest.approx(forced.agg(F.avg("prob_1")).first()[0], abs=1e-9)
+
+
 def test_tuning_without_a_training_season(spark):
     found = titles.championship_model_selection(team_seasons(spark, [2012, 2013], lambda t: int(t == 0)))
     assert found.table.count() == 0 and found.models == {}
