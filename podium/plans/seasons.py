@@ -26,10 +26,11 @@ def season_points_progression(current: DataFrame, races: DataFrame, drivers: Dat
     """
     rows = current.join(races.select("raceId", *SEASON, "round"), "raceId")
     entrants = F.array(*[F.struct(F.lit(kind).alias("entrant_type"), F.col(key).alias("entrant_id")) for kind, key in (("driver", "driverId"), ("constructor", "constructorId"))])
-    per_round = rows.select(*SEASON, "round", F.coalesce("points", F.lit(0.0)).alias("points"), F.inline(entrants)).groupBy(
-        *SEASON, "entrant_type", "entrant_id", "round").agg(F.sum("points").alias("points"))
-    # An entrant's season is one row with an entry for each round, a few dozen at most.
-    scored = per_round.groupBy(*SEASON, "entrant_type", "entrant_id").agg(F.collect_list(F.struct("round", "points")).alias("scored"))
+    entries = rows.select(*SEASON, "round", F.coalesce("points", F.lit(0.0)).alias("points"), F.inline(entrants))
+    # Hardly two rows of a task share an entrant's season, so they are dealt out as they are: summing them up first would
+    # only hold them all in memory. An entrant's season is one row with an entry for each race and car, a few dozen.
+    season = [*SEASON, "entrant_type", "entrant_id"]
+    scored = entries.repartition(*season).groupBy(*season).agg(F.collect_list(F.struct("round", "points")).alias("scored"))
     rounds = rows.groupBy(*SEASON).agg(F.collect_set("round").alias("rounds"))
     after = lambda r: F.aggregate(F.filter("scored", lambda s: s["round"] <= r), F.lit(0.0), lambda total, s: total + s["points"])
     table = scored.join(rounds, SEASON).select(

@@ -45,6 +45,22 @@ def test_a_title_race_by_hand(spark):
     assert [tuple(r) for r in seasons.driver_title_races(table, wins).collect()] == [(1, 2001, 1, "Ann Lee", 36.0, 1, 2, "Bo Day", 0.0, 3)]
 
 
+def test_points_are_not_summed_before_they_are_dealt_out(spark):
+    """A driver has a row in each race, so sums by round would hold every row in memory and merge next to none."""
+    plan = seasons.run_season_points_progression(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(points" not in plan
+
+
+def test_two_races_of_one_round_count_together(spark):
+    scored = [(1, 1, 25.0), (2, 1, 18.0), (3, 1, None), (3, 2, 4.0)]
+    current = spark.createDataFrame([(i, r, d, 7, p) for i, (r, d, p) in enumerate(scored)], "resultId long, raceId long, driverId long, constructorId long, points double")
+    races = spark.createDataFrame([(1, 1, 2001, 1), (2, 1, 2001, 1), (3, 1, 2001, 2)], "raceId long, seriesId long, year int, round int")
+    names = spark.createDataFrame([], "driverId long, forename string, surname string"), spark.createDataFrame([], "constructorId long, name string")
+    table = seasons.season_points_progression(current, races, *names).select("entrant_type", "entrant_id", "round", "points")
+    assert sorted(tuple(r) for r in table.collect()) == [
+        ("constructor", 7, 1, 43.0), ("constructor", 7, 2, 47.0), ("driver", 1, 1, 43.0), ("driver", 1, 2, 43.0), ("driver", 2, 1, 0.0), ("driver", 2, 2, 4.0)]
+
+
 def test_gaps_between_three_team_mates_by_hand(spark):
     cars = [(1, 1, 1, 3, 5), (2, 1, 2, 5, 4), (3, 1, 3, 0, None), (4, 2, 2, 1, 1), (5, 2, 1, 2, None), (6, 2, 2, 9, 9), (7, 9, 1, 1, 1), (8, 9, 2, 2, 2)]
     current = spark.createDataFrame([(i, r, 7, d, g, p) for i, r, d, g, p in cars], "resultId long, raceId long, constructorId long, driverId long, grid int, position int")

@@ -63,6 +63,13 @@ def test_the_latest_row_with_text_is_taken_whole(spark):
     assert latest._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
 
 
+def test_the_latest_row_of_numbers_is_taken_whole(spark):
+    rows = [(1, 4, 1.5, 5), (1, None, 2.5, 7), (1, None, 2.5, 7), (2, 3, None, 1)]
+    latest = latest_versions(spark.createDataFrame(rows, "id int, a int, b double, at int"), key="id", version="at")
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, None, 2.5, 7), (2, 3, None, 1)]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
 def test_published_csv_is_compressed(spark, out_dir):
     intake.publish_csv(RaceFeed(spark, data_dir("sf0.001")), out_dir)
     files = [f for f in os.listdir(f"{out_dir}/results.csv") if f.startswith("part-")]
