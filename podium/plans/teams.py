@@ -19,6 +19,8 @@ from podium.sources.zones import table_path, write_table
 FIRST_SEASON = 1950
 LAST_FEATURE_SEASON = 2017
 ENGINE_STATUS = 5
+# Result columns that the season features are made from.
+FEATURE_SOURCES = ["raceId", "driverId", "constructorId", "position", "points", "fastestLap", "fastestLapSpeed", "statusId"]
 
 
 def constructor_info(current: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -192,7 +194,8 @@ def championships_of(spark: SparkSession, root: str) -> DataFrame:
 
 def features_of(spark: SparkSession, root: str) -> DataFrame:
     feed = RaceFeed(spark, root)
-    return constructor_season_features(info_of(spark, root), championships_of(spark, root), feed.races())
+    info = constructor_info(typed_results(feed.results(), FEATURE_SOURCES), feed.races(), feed.constructors())
+    return constructor_season_features(info, championships_of(spark, root), feed.races())
 
 
 def run_constructor_info(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -84,3 +84,8 @@ def test_champions_from_standings_equal_the_table_route(spark, scale):
     direct = teams.season_champions_from_standings(feed.table("constructor_standings"), feed.races(), feed.constructors())
     via_table = teams.season_champions(teams.championships_of(spark, data_dir(scale)))
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_table.collect()))
+
+
+def test_season_features_carry_only_the_columns_they_use(spark):
+    plan = teams.features_of(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "statusId#" in plan and "fastestLapTime#" not in plan.split("Relation")[0]
