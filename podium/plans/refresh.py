@@ -18,7 +18,6 @@ from podium.sources.updates import UpdateLog
 from podium.sources.zones import scratch_path, stored
 
 SINCE = "2015-01-01 00:00:00+00:00"
-BUCKETS = 32
 
 
 def _schema(rows: DataFrame) -> str:
@@ -28,66 +27,68 @@ def _schema(rows: DataFrame) -> str:
 class FeatureTable:
     """The stored driver features under ``base``, with the current results they were made from.
 
-    Three tables are kept by key, in buckets: where each result belongs (by
-    result), the current results (by race) and the features (by driver). A
-    refresh that stopped halfway runs again under its number and leaves the
-    same tables; a refresh with rows that are known already changes nothing.
-    Tables other than the results must be complete from the start.
+    A refresh adds the results that it found new, with the race and driver
+    they had before, and the feature rows that differ. One that stopped halfway
+    runs again under its number and leaves the same tables; one with rows that
+    are known already changes nothing. Tables other than the results must be
+    complete from the start.
+
+    With ``buckets``, features are filed by driver, and a refresh reads only
+    the buckets of its drivers. The drivers of one race lie in half of 32
+    buckets, so this is worth its shuffle only where refreshes are smaller.
     """
 
-    def __init__(self, feed: RaceFeed, base: str, buckets: int = BUCKETS):
+    def __init__(self, feed: RaceFeed, base: str, buckets: int = 0):
         self.spark, self.base, self.feed = feed.spark, base.rstrip("/"), feed
         results = self._typed(feed.results())
-        clean = driver_results_clean(self._joined(results, feed.races().select("raceId")))
-        log = lambda name, keys, schema: UpdateLog(self.spark, f"{self.base}/{name}", keys, f"{schema}, gone boolean", buckets)
-        self.places = log("places", ["resultId"], "resultId bigint, raceId bigint, driverId bigint, loaded_at timestamp")
-        self.results = log("results", ["raceId", "resultId"], _schema(results))
-        self.table = log("features", ["driverId", "resultId"], _schema(driver_features(clean)))
+        clean = driver_results_clean(self._joined(results))
+        self.results = UpdateLog(self.spark, f"{self.base}/results", ["resultId"], f"{_schema(results)}, old_race bigint, old_driver bigint")
+        self.table = UpdateLog(self.spark, f"{self.base}/features", ["driverId", "resultId"], f"{_schema(driver_features(clean))}, gone boolean, change string", buckets)
 
     @staticmethod
     def _typed(raw: DataFrame) -> DataFrame:
         return type_results(raw.select("resultId", *RESULT_COLUMNS, "loaded_at"))
 
-    def _joined(self, results: DataFrame, races: DataFrame) -> DataFrame:
-        """The joined driver results of some races; only their rows of the other tables take part."""
-        some = lambda name: self.feed.table(name).join(races, "raceId", "left_semi")
+    def _joined(self, results: DataFrame, races: DataFrame | None = None) -> DataFrame:
+        """The joined driver results; with ``races``, only their rows of the other tables take part."""
+        some = lambda name: self.feed.table(name) if races is None else self.feed.table(name).join(races, "raceId", "left_semi")
         return driver_results_joined(results, some("races"), some("driver_standings"), some("constructor_standings"), some("pit_stops"))
 
     def features(self) -> DataFrame:
         """The current feature table."""
-        return self.table.before().where("not gone").drop("gone")
+        return self.table.before().where("not gone").drop("gone", "change")
 
     def changes(self, number: int) -> DataFrame:
         """``resultId``, ``change`` ('new', 'removed' or 'changed'), ``raceId`` and ``driverId`` of the rows that a refresh changed."""
-        return self.spark.read.parquet(f"{self.base}/changes/batch={number}")
+        return self.table.written(number).where("change is not null").select("resultId", "change", "raceId", "driverId")
 
     def refresh(self, raw: DataFrame, number: int) -> DataFrame:
         """Bring the table up to date with new raw result rows and return what changed."""
-        newest = stored(latest_versions(self._typed(raw)), "newest")
-        known = self.places.before(number, newest).select("resultId", *[F.col(c).alias(f"_{c}") for c in ("raceId", "driverId", "loaded_at")])
-        fresh = stored(newest.join(known, "resultId", "left").where("_loaded_at is null or loaded_at > _loaded_at"), "fresh")
-        here, gone = F.lit(False).alias("gone"), F.lit(True).alias("gone")
-        self.places.write(fresh.select("resultId", "raceId", "driverId", "loaded_at", here), number)
-        # A result that moved to another race leaves the one it was in.
-        moved = fresh.where("_raceId != raceId").withColumn("raceId", F.col("_raceId"))
-        self.results.write(fresh.select(*newest.columns, here).unionByName(moved.select(*newest.columns, gone)), number)
-
-        races = stored(fresh.select("raceId").union(fresh.select("_raceId")).where("raceId is not null").distinct(), "touched-races")
-        current = stored(self.results.before(number + 1, races).where("not gone").join(races, "raceId", "left_semi").drop("gone"), "touched-results")
-        clean = stored(driver_results_clean(self._joined(current, races)), "touched-clean")
-        drivers = stored(current.select("driverId").union(fresh.select("_driverId").where("_driverId is not null")).distinct(), "touched-drivers")
-        before = stored(self.table.before(number, drivers).where("not gone").join(drivers, "driverId", "left_semi").drop("gone"), "features-before")
-        elsewhere = before.select(*JOINED_COLUMNS).join(races, "raceId", "left_anti")
-        after = stored(driver_features(stored(elsewhere.unionByName(clean.select(*JOINED_COLUMNS)), "careers")), "features-after")
-
-        old, new = (rows.select(F.col("resultId"), F.struct(*after.columns).alias(name)) for rows, name in ((before, "old"), (after, "new")))
-        compared = old.join(new, "resultId", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-        differing = stored(compared, "differing")
+        known = self.results.before(number).drop("old_race", "old_driver")
+        earlier = known.select("resultId", F.col("raceId").alias("old_race"), F.col("driverId").alias("old_driver"), F.col("loaded_at").alias("_known_at"))
+        newest = latest_versions(self._typed(raw)).join(earlier, "resultId", "left").where("_known_at is null or loaded_at > _known_at")
+        self.results.write(newest, number)
+        fresh = self.results.written(number)
+
+        current, races, before = fresh.select(*known.columns), None, self.table.before(number)
+        if self.results.holds_before(number):
+            races = stored(fresh.select("raceId").union(fresh.select("old_race")).where("raceId is not null").distinct(), "touched-races")
+            others = known.join(races, "raceId", "left_semi").join(fresh, "resultId", "left_anti")
+            current = current.unionByName(others)
+            drivers = stored(current.select("driverId").union(fresh.select("old_driver").where("old_driver is not null")).distinct(), "touched-drivers")
+            before = stored(self.table.before(number, drivers).join(drivers, "driverId", "left_semi").where("not gone"), "features-before")
+        clean = stored(driver_results_clean(self._joined(current, races)), "touched-clean").select(*JOINED_COLUMNS)
+        careers = clean if races is None else before.select(*JOINED_COLUMNS).join(races, "raceId", "left_anti").unionByName(clean)
+        after = driver_features(careers)
+
+        old, new = (rows.select("resultId", F.struct(*after.columns).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+        differing = old.join(new, "resultId", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
         change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "removed").otherwise("changed")
-        at = lambda c: F.coalesce(f"new.{c}", f"old.{c}").alias(c)
-        differing.select("resultId", change.alias("change"), at("raceId"), at("driverId")).write.mode("overwrite").parquet(f"{self.base}/changes/batch={number}")
-        left = differing.where("old is not null and (new is null or new.driverId != old.driverId)").select("old.*", gone)
-        self.table.write(differing.where("new is not null").select("new.*", here).unionByName(left), number)
+        row = lambda of, gone, what: F.struct(*[F.col(f"{of}.{c}").alias(c) for c in after.columns], F.lit(gone).alias("gone"), what.alias("change"))
+        # A row that went, or went to another driver, leaves the one it was filed under.
+        left = F.col("old").isNotNull() & (F.col("new").isNull() | (F.col("new.driverId") != F.col("old.driverId")))
+        rows = F.array(F.when(F.col("new").isNotNull(), row("new", False, change)), F.when(left, row("old", True, F.when(F.col("new").isNull(), change))))
+        self.table.write(differing.select(F.inline(F.array_compact(rows))), number)
         return self.changes(number)
 
 

@@ -41,9 +41,17 @@ class UpdateLog:
         later = [n for n in earlier(self.batches()) if not whole or n > whole[0]]
         return [(base, numbers) for base, numbers in ((f"{self.base}/whole", whole), (self.base, later)) if numbers]
 
+    def holds_before(self, batch: int) -> bool:
+        """Whether any batch was written before ``batch``."""
+        return bool(self._folders(batch))
+
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.keys[0])), F.lit(self.buckets)).cast("int")
 
+    def written(self, batch: int) -> DataFrame:
+        """The rows that ``batch`` wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/batch={batch}")
+
     def before(self, batch: int | None = None, touching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that held before ``batch`` ran.
 
@@ -52,7 +60,8 @@ class UpdateLog:
         """
         folders = self._folders(batch)
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # Known to be empty before it runs, so that joins with it cost nothing.
+            return self.spark.createDataFrame([], self.schema).where("false")
         filed = ", bucket int" if self.buckets else ""
         rows = None
         for base, numbers in folders:
@@ -63,6 +72,9 @@ class UpdateLog:
             # At most as many numbers as there are buckets.
             wanted = [r[0] for r in touching.select(self._bucket()).distinct().collect()]
             rows = rows.where(F.col("bucket").isin(wanted))
+        if sum(len(numbers) for _, numbers in folders) == 1:
+            # A single batch holds each key once.
+            return rows.select(*self.columns)
         values = [c for c in self.columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_r"))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_r.{c}") for c in self.columns])
@@ -70,9 +82,9 @@ class UpdateLog:
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*self.columns)
         if self.buckets:
-            rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+            rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(path)
         else:
-            rows.write.mode("overwrite").parquet(path)
+            rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         self._save(rows, f"{self.base}/batch={batch}")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from podium.plans import drivers, refresh
 from podium.sources.feed import RaceFeed
+from podium.sources.results import typed_results
 from podium.sources.updates import UpdateLog
+from podium.sources.zones import stored
 from tests.conftest import assert_matches_sql, data_dir, rows_of_spark
 
 
@@ -40,3 +42,29 @@ def test_an_update_log_reads_few_buckets_and_compacts(spark, out_dir):
     assert len(log._folders(None)[-1][1]) <= 2 and len(log.batches()) == 5
     read = some.inputFiles()
     assert not any("batch=0" in f and "whole" not in f for f in read)
+
+
+def test_an_update_log_of_one_batch_is_read_as_it_is(spark, out_dir):
+    """Next to a table that was just filled, or is still empty, nothing has to be dealt out again."""
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    log = UpdateLog(spark, out_dir, ["k"], "k long, v long")
+    assert "Join" not in plan(spark.range(3).withColumnRenamed("id", "k").join(log.before(), "k", "left"))
+    log.write(spark.range(3).selectExpr("id as k", "id as v"), 0)
+    assert "Aggregate" not in plan(log.before()) and rows_of_spark(log.before()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_a_result_given_to_another_driver_changes_both_careers(spark, out_dir):
+    root = data_dir("sf0.001")
+    feed = RaceFeed(spark, root)
+    table = refresh.FeatureTable(feed, out_dir)
+    table.refresh(feed.results(), 0)
+    a, b = table.features().where("raceYear = 2010").orderBy("raceId", "resultId").limit(2).collect()
+    # A restatement made up for the test: the first result now belongs to the second one's driver.
+    moved = feed.results().where(F.col("resultId") == a["resultId"]).withColumns({
+        "driverId": F.lit(b["driverId"]), "loaded_at": F.lit("2030-01-01").cast("timestamp")})
+    changes = {r["resultId"]: r["change"] for r in table.refresh(moved, 1).collect()}
+    rebuilt = drivers.driver_features(stored(drivers.driver_results_clean(drivers.driver_results_joined(
+        typed_results(feed.results().unionByName(moved), drivers.RESULT_COLUMNS), feed.races(), feed.table("driver_standings"),
+        feed.table("constructor_standings"), feed.table("pit_stops")))))
+    assert changes[a["resultId"]] in ("changed", "removed")
+    assert rows_of_spark(table.features()) == rows_of_spark(rebuilt.select(*table.features().columns))
